@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ladderflow.functions.player import with_player_fields
 from ladderflow.schemas import PLAYER_FIELDS
-from ladderflow.session import duplicate_json_keys_last_wins
+from ladderflow.session import allow_wide_projections, duplicate_json_keys_last_wins
 
 MESSAGE_COLUMNS = ("request_id", "topic_partition", "topic_offset", "produced_at", "value")
 
@@ -27,6 +27,7 @@ def validate_messages(messages: DataFrame, keep: tuple[str, ...] = MESSAGE_COLUM
     Runs entirely as JVM expressions (variant parsing plus checks), so it stays
     a narrow, pipelined projection that works the same on streams.
     """
+    allow_wide_projections(messages.sparkSession)
     with duplicate_json_keys_last_wins(messages.sparkSession):
         return with_player_fields(messages, keep)
 

@@ -56,6 +56,18 @@ def duplicate_json_keys_last_wins(spark: SparkSession):
             spark.conf.set(key, before)
 
 
+def allow_wide_projections(spark: SparkSession) -> None:
+    """Turn off optimizer constraint propagation for this session.
+
+    Payload validation is a wide stack of aliased expressions; with filters and
+    joins above it, constraint inference grows exponentially and can exhaust
+    the driver's memory while planning. The rule only derives extra filters,
+    so results do not change. The setting must hold when the plan is
+    optimized, which happens at the action, so it is left on the session.
+    """
+    spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on the file system that Spark writes to."""
     jvm = spark.sparkContext._jvm

@@ -82,3 +82,51 @@ def bad_stats(skills, activities):
         if any(e is None or e["name"] is None or e[key] is None for e in lst):
             return True
     return False
+
+
+def enrich(requests, stats, faults, attempt_of=None, max_attempts=3):
+    """Expected routed row per distinct request_id.
+
+    ``requests``: (request_id, value); ``stats``: name -> (skills, activities);
+    ``faults``: set of (request_id, attempt, fault). ``attempt_of`` maps a
+    request to the attempt being resolved (1 when absent).
+    """
+    out = {}
+    for rid, value in requests:
+        if rid in out:
+            continue
+        a = (attempt_of or {}).get(rid, 1)
+        p = validate(value)
+        row = {"request_id": rid, "attempt": a, "player_id": p and p["id"], "name": p and p["name"],
+               "skills": None, "activities": None, "reason": None}
+        if p is None:
+            row.update(outcome="failed", reason="invalid", attempt=1)
+        elif (rid, a, "redirect") in faults:
+            if a < max_attempts:
+                row.update(outcome="retry")
+            else:
+                row.update(outcome="failed", reason="exhausted")
+        elif (rid, a, "error") in faults:
+            row.update(outcome="failed", reason="lookup_error")
+        elif p["name"] not in stats:
+            row.update(outcome="not_found")
+        else:
+            sk, ac = stats[p["name"]]
+            if bad_stats(sk, ac):
+                row.update(outcome="failed", reason="bad_stats")
+            else:
+                row.update(outcome="scraped", skills=positive_map(sk, "xp"),
+                           activities=positive_map(ac, "score"))
+        out[rid] = row
+    return out
+
+
+def final_attempts(request_ids, faults, max_attempts=3):
+    """Attempt on which each request ends after the retry cycle."""
+    out = {}
+    for rid in request_ids:
+        a = 1
+        while a < max_attempts and (rid, a, "redirect") in faults:
+            a += 1
+        out[rid] = a
+    return out

@@ -5,8 +5,8 @@ UTF-8, and the text must hold exactly one JSON value with nothing after it but
 white space. Spark's variant parser (``try_parse_json``) does the parsing; it
 stops after the first value, so trailing text is detected separately by
 tracking bracket depth over the text with its string literals blanked out.
-Repeated object keys keep their last value when the DataFrame is built under
-:func:`ladderflow.session.duplicate_json_keys_last_wins`.
+Repeated object keys keep their last value once
+:func:`ladderflow.session.configure_json_session` has set up the session.
 """
 
 from __future__ import annotations

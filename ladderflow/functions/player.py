@@ -59,9 +59,9 @@ def with_player_fields(messages: DataFrame, keep: tuple[str, ...], value: str =
     """Add ``valid``, ``error`` and the nine typed player fields to each message.
 
     ``error`` names the first rule the message breaks (null when valid); the
-    typed fields are null unless the message is valid. The caller builds the
-    DataFrame under :func:`ladderflow.session.duplicate_json_keys_last_wins` so
-    that a repeated key keeps its last value.
+    typed fields are null unless the message is valid. The session must be
+    set up with :func:`ladderflow.session.configure_json_session` so that a
+    repeated key keeps its last value.
     """
     text = payload_text(F.col(value))
     parsed = messages.select(*keep, F.col(value).isNull().alias("_null_payload"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ladderflow.functions.player import with_player_fields
 from ladderflow.schemas import PLAYER_FIELDS
-from ladderflow.session import allow_wide_projections, duplicate_json_keys_last_wins
+from ladderflow.session import configure_json_session
 
 MESSAGE_COLUMNS = ("request_id", "topic_partition", "topic_offset", "produced_at", "value")
 
@@ -27,9 +27,8 @@ def validate_messages(messages: DataFrame, keep: tuple[str, ...] = MESSAGE_COLUM
     Runs entirely as JVM expressions (variant parsing plus checks), so it stays
     a narrow, pipelined projection that works the same on streams.
     """
-    allow_wide_projections(messages.sparkSession)
-    with duplicate_json_keys_last_wins(messages.sparkSession):
-        return with_player_fields(messages, keep)
+    configure_json_session(messages.sparkSession)
+    return with_player_fields(messages, keep)
 
 
 def topic_audit(requests: DataFrame) -> DataFrame:
@@ -50,3 +49,9 @@ def valid_requests(requests: DataFrame) -> DataFrame:
     return (validate_messages(request_dedup(requests))
             .where(F.col("valid"))
             .drop("valid", "error", "value"))
+
+
+# Reference SQL (DuckDB over the landed tables as views), used by the tests.
+REQUEST_DEDUP_SQL = """
+SELECT DISTINCT request_id, topic_partition, topic_offset, produced_at, value FROM scrape_requests
+"""

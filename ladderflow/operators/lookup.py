@@ -60,3 +60,9 @@ def skew_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
                                                    .otherwise(F.array(F.lit(0)))))
                     .drop("_hot"))
     return left_salted.join(right_salted, [*keys, "_salt"], how).drop("_salt")
+
+
+def checked_broadcast(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
+    """Broadcast ``df`` only after counting it: within ``max_rows`` it is hinted for
+    broadcast, beyond that it is returned as is and joins shuffle normally."""
+    return F.broadcast(df) if df.count() <= max_rows else df

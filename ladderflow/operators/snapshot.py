@@ -109,3 +109,83 @@ def snapshot_quality(stats: DataFrame) -> DataFrame:
         both(lambda lst, f: count_where(lst, f, lambda v: v <= 0)).alias("non_positive"),
         both(lambda lst, f: count_where(lst, f, lambda v: v >= limit32)).alias("beyond_32_bits"),
     )
+
+
+# Reference SQL (DuckDB or Spark SQL over the landed tables as views), used by
+# the tests to check the operators above on whole tables.
+
+_USABLE_ENTRIES_SQL = """
+WITH usable AS (
+  SELECT name, skills, activities FROM leaderboard_stats
+  WHERE skills IS NOT NULL AND activities IS NOT NULL
+    AND len(list_filter(skills, x -> x IS NULL OR x.name IS NULL OR x.xp IS NULL)) = 0
+    AND len(list_filter(activities, x -> x IS NULL OR x.name IS NULL OR x.score IS NULL)) = 0
+),
+skill_items AS (
+  SELECT name, unnest(skills) AS x, generate_subscripts(skills, 1) AS pos FROM usable
+),
+activity_items AS (
+  SELECT name, unnest(activities) AS x, generate_subscripts(activities, 1) AS pos FROM usable
+),
+skill_entries AS (
+  SELECT name, x.name AS stat, arg_max(x.xp, pos) AS value
+  FROM skill_items WHERE x.xp > 0 GROUP BY name, x.name
+),
+activity_entries AS (
+  SELECT name, x.name AS stat, arg_max(x.score, pos) AS value
+  FROM activity_items WHERE x.score > 0 GROUP BY name, x.name
+)
+"""
+
+SKILL_LEADERBOARD_SQL = _USABLE_ENTRIES_SQL + """
+SELECT stat AS skill, name, value AS xp,
+       rank() OVER (PARTITION BY stat ORDER BY value DESC) AS rank
+FROM skill_entries
+"""
+
+ACTIVITY_LEADERBOARD_SQL = _USABLE_ENTRIES_SQL + """
+SELECT stat AS activity, name, value AS score,
+       rank() OVER (PARTITION BY stat ORDER BY value DESC) AS rank
+FROM activity_entries
+"""
+
+PLAYER_SKILL_TOTALS_SQL = _USABLE_ENTRIES_SQL + """
+SELECT u.name,
+       CAST(coalesce(s.n, 0) AS BIGINT) AS skills_ranked,
+       CAST(coalesce(s.total, 0) AS BIGINT) AS xp_total,
+       CAST(coalesce(a.n, 0) AS BIGINT) AS activities_ranked
+FROM usable u
+LEFT JOIN (SELECT name, count(*) AS n, sum(value) AS total FROM skill_entries GROUP BY name) s USING (name)
+LEFT JOIN (SELECT name, count(*) AS n FROM activity_entries GROUP BY name) a USING (name)
+"""
+
+SNAPSHOT_QUALITY_SQL = """
+WITH items AS (
+  SELECT name, 'skill' AS family, x.name AS stat, x.xp AS value
+  FROM (SELECT name, unnest(skills) AS x FROM leaderboard_stats)
+  UNION ALL
+  SELECT name, 'activity', x.name, x.score
+  FROM (SELECT name, unnest(activities) AS x FROM leaderboard_stats)
+),
+per_name AS (
+  SELECT name,
+         bool_or(value IS NULL) AS null_value,
+         count(*) FILTER (WHERE value <= 0) AS non_positive,
+         count(*) FILTER (WHERE value >= 2147483648) AS beyond_32_bits
+  FROM items GROUP BY name
+),
+repeats AS (
+  SELECT name, sum(n - 1) AS repeated_names
+  FROM (SELECT name, family, stat, count(*) AS n FROM items GROUP BY name, family, stat)
+  GROUP BY name
+)
+SELECT s.name,
+       (s.skills IS NULL OR s.activities IS NULL) AS null_list,
+       coalesce(p.null_value, false) AS null_value,
+       CAST(coalesce(r.repeated_names, 0) AS BIGINT) AS repeated_names,
+       CAST(coalesce(p.non_positive, 0) AS BIGINT) AS non_positive,
+       CAST(coalesce(p.beyond_32_bits, 0) AS BIGINT) AS beyond_32_bits
+FROM leaderboard_stats s
+LEFT JOIN per_name p USING (name)
+LEFT JOIN repeats r USING (name)
+"""

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import contextlib
 import tempfile
 import uuid
 
@@ -36,35 +35,20 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
 
 
-@contextlib.contextmanager
-def duplicate_json_keys_last_wins(spark: SparkSession):
-    """Let JSON parsing keep the last of repeated object keys.
+def configure_json_session(spark: SparkSession) -> None:
+    """Session settings the JSON validation jobs rely on.
 
-    The setting is captured into expressions when a DataFrame is analysed, so
-    it only needs to hold while the plan is built; the previous value is
-    restored afterwards.
-    """
-    key = "spark.sql.variant.allowDuplicateKeys"
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, "true")
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
-
-
-def allow_wide_projections(spark: SparkSession) -> None:
-    """Turn off optimizer constraint propagation for this session.
-
-    Payload validation is a wide stack of aliased expressions; with filters and
-    joins above it, constraint inference grows exponentially and can exhaust
-    the driver's memory while planning. The rule only derives extra filters,
-    so results do not change. The setting must hold when the plan is
-    optimized, which happens at the action, so it is left on the session.
+    - ``spark.sql.variant.allowDuplicateKeys``: a repeated object key keeps its
+      last value instead of making the whole payload unparseable. The parser
+      reads it whenever the optimizer rebuilds the expression, so it must stay
+      set until the job's actions have run.
+    - ``spark.sql.constraintPropagation.enabled`` off: payload validation is a
+      wide stack of aliased expressions; with filters and joins above it,
+      constraint inference grows exponentially and can exhaust the driver's
+      memory while planning. The rule only derives extra filters, so results
+      do not change.
     """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
 
 

@@ -118,8 +118,8 @@ _USABLE_ENTRIES_SQL = """
 WITH usable AS (
   SELECT name, skills, activities FROM leaderboard_stats
   WHERE skills IS NOT NULL AND activities IS NOT NULL
-    AND len(list_filter(skills, x -> x IS NULL OR x.name IS NULL OR x.xp IS NULL)) = 0
-    AND len(list_filter(activities, x -> x IS NULL OR x.name IS NULL OR x.score IS NULL)) = 0
+    AND len(list_filter(skills, lambda x: x IS NULL OR x.name IS NULL OR x.xp IS NULL)) = 0
+    AND len(list_filter(activities, lambda x: x IS NULL OR x.name IS NULL OR x.score IS NULL)) = 0
 ),
 skill_items AS (
   SELECT name, unnest(skills) AS x, generate_subscripts(skills, 1) AS pos FROM usable

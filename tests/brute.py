@@ -130,3 +130,65 @@ def final_attempts(request_ids, faults, max_attempts=3):
             a += 1
         out[rid] = a
     return out
+
+
+def _port(v):
+    if type(v) is int:
+        return v if LO <= v < HI else None
+    if isinstance(v, str) and re.fullmatch(r"[+-]?[0-9]+", v):
+        n = int(v)
+        return n if LO <= n < HI else None
+    return None
+
+
+def _record(r):
+    """(ok, url) of one endpoint record."""
+    if not isinstance(r, dict):
+        return False, None
+    creds = [r.get(k) for k in ("username", "password", "proxy_address")]
+    ports = r.get("ports")
+    if not all(isinstance(c, str) for c in creds) or not isinstance(ports, dict):
+        return False, None
+    http, socks = _port(ports.get("http")), _port(ports.get("socks5"))
+    if http is None or socks is None:
+        return False, None
+    return True, f"http://{creds[0]}:{creds[1]}@{creds[2]}:{http}"
+
+
+def listings(rows):
+    """Per listing: audit facts and the pool (list of urls) when accepted."""
+    pages = {}
+    for lid, page_no, status, body in rows:
+        pages[(lid, page_no)] = (status, body)
+    out = {}
+    for lid in sorted({k[0] for k in pages}):
+        parsed = {}
+        for (l2, p), (status, body) in pages.items():
+            if l2 != lid:
+                continue
+            obj = None
+            if status == 200 and body is not None:
+                try:
+                    obj = json.loads(body, parse_constant=_reject_constant)
+                except ValueError:
+                    obj = None
+            parsed[p] = obj if isinstance(obj, dict) else None
+        readable = {p for p, o in parsed.items() if o is not None}
+        lasts = [p for p in readable if parsed[p].get("next") in (None, "")]
+        n = min(lasts) if lasts else None
+        complete = n is not None and all(k in readable for k in range(1, n + 1))
+        records, bad, bad_in_range, pool = 0, 0, 0, []
+        for p in sorted(readable):
+            results = parsed[p].get("results")
+            for r in results if isinstance(results, list) else []:
+                ok, url = _record(r)
+                records += 1
+                bad += not ok
+                if n is not None and 1 <= p <= n:
+                    bad_in_range += not ok
+                    pool.append(url)
+        accepted = complete and bad_in_range == 0
+        out[lid] = {"pages": len(parsed), "unreadable": len(parsed) - len(readable), "records": records,
+                    "bad_records": bad, "complete": complete, "accepted": accepted,
+                    "pool": pool if accepted else None}
+    return out

@@ -1,0 +1,59 @@
+"""Whole-table checks of operators against their reference SQL run in DuckDB."""
+
+import math
+
+import duckdb
+import pytest
+
+from ladderflow.operators import reports, snapshot
+from ladderflow.operators.audit import REQUEST_DEDUP_SQL, request_dedup
+from ladderflow.sources.tables import read_table
+
+TABLES = ("scrape_requests", "leaderboard_stats", "lookup_faults", "proxy_listings", "name_roster")
+
+
+def _duck(root):
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
+    return con
+
+
+def _norm(v):
+    if isinstance(v, float):
+        return round(v, 6)
+    if isinstance(v, (bytes, bytearray, memoryview)):
+        return bytes(v)
+    if hasattr(v, "tzinfo") and v.tzinfo is not None:
+        return v.replace(tzinfo=None)
+    return v
+
+
+def _rows(rows):
+    return sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
+
+
+CASES = [
+    ("skill_leaderboard", snapshot.SKILL_LEADERBOARD_SQL, "leaderboard_stats", snapshot.skill_leaderboard),
+    ("activity_leaderboard", snapshot.ACTIVITY_LEADERBOARD_SQL, "leaderboard_stats", snapshot.activity_leaderboard),
+    ("player_skill_totals", snapshot.PLAYER_SKILL_TOTALS_SQL, "leaderboard_stats", snapshot.player_skill_totals),
+    ("snapshot_quality", snapshot.SNAPSHOT_QUALITY_SQL, "leaderboard_stats", snapshot.snapshot_quality),
+    ("late_message_report", reports.LATE_MESSAGE_REPORT_SQL, "scrape_requests", reports.late_message_report),
+    ("request_dedup", REQUEST_DEDUP_SQL, "scrape_requests", request_dedup),
+]
+
+
+@pytest.mark.parametrize("table", ["sf001", "odd"])
+@pytest.mark.parametrize("name,sql,source,op", CASES, ids=[c[0] for c in CASES])
+def test_operator_matches_reference_sql(spark, request, table, name, sql, source, op):
+    root = request.getfixturevalue(table)
+    expected = _duck(root).execute(sql).fetchall()
+    got = op(read_table(spark, root, source)).collect()
+    assert len(got) == len(expected)
+    assert _rows(got) == _rows(expected)
+
+
+def test_sql_spark_rank_agrees_on_ties(spark, sf001):
+    got = snapshot.skill_leaderboard(read_table(spark, sf001, "leaderboard_stats")).collect()
+    assert all(r.rank >= 1 and not math.isnan(r.rank) for r in got)

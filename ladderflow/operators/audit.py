@@ -12,13 +12,24 @@ from ladderflow.session import configure_json_session
 MESSAGE_COLUMNS = ("request_id", "topic_partition", "topic_offset", "produced_at", "value")
 
 
+def shuffle_width(df: DataFrame) -> int:
+    """Number of partitions for explicit shuffles: the session's shuffle partitions."""
+    try:
+        return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
+    except ValueError:
+        return 200
+
+
 def request_dedup(requests: DataFrame) -> DataFrame:
     """One row per request_id: landing copies of a message are identical rows.
 
     Distinct messages with equal payloads are different requests and are all
-    kept. Shuffles once on request_id, which spreads evenly.
+    kept. The single shuffle is an explicit hash repartition on request_id
+    (which spreads evenly and is reused by the de-duplication), so adaptive
+    execution keeps its full width: payload validation, the CPU-heavy step
+    that follows, then runs on every partition instead of a coalesced few.
     """
-    return requests.dropDuplicates(["request_id"])
+    return requests.repartition(shuffle_width(requests), "request_id").dropDuplicates(["request_id"])
 
 
 def validate_messages(messages: DataFrame, keep: tuple[str, ...] = MESSAGE_COLUMNS) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ladderflow.operators.audit import request_dedup, validate_messages
-from ladderflow.operators.lookup import skew_safe_join
+from ladderflow.operators.lookup import DEFAULT_HOT_SHARE, hot_keys, skew_safe_join
 from ladderflow.operators.snapshot import lookup_table
 from ladderflow.schemas import PLAYER_FIELDS
 
@@ -71,7 +71,8 @@ def resolve_attempts(messages: DataFrame, lookup: DataFrame, answers: DataFrame,
     with_answers = checked.join(answers, ["request_id", "attempt"], "left")
     joined = skew_safe_join(with_answers, lookup.withColumnRenamed("skills", "_skills")
                             .withColumnRenamed("activities", "_activities"),
-                            ["name"], how="left", salt_by=["request_id", "attempt"])
+                            ["name"], how="left", salt_by=["request_id", "attempt"],
+                            hot=hot_names(messages))
     outcome, reason = outcome_columns(max_attempts)
     routed = joined.select("*", outcome.alias("outcome"), reason.alias("reason"))
     scraped = F.col("outcome") == "scraped"
@@ -81,6 +82,19 @@ def resolve_attempts(messages: DataFrame, lookup: DataFrame, answers: DataFrame,
         F.when(scraped, F.col("_activities")).alias("activities"))
 
 
+def raw_name(value: Column) -> Column:
+    """The ``name`` field read straight from the payload text, without validation.
+
+    Only used to find popular names cheaply; results never depend on it.
+    """
+    return F.get_json_object(value.cast("string"), "$.name")
+
+
+def hot_names(messages: DataFrame, share: float = DEFAULT_HOT_SHARE) -> DataFrame:
+    """Names carried by at least ``share`` of the messages (at most ``1 / share`` rows)."""
+    return hot_keys(messages.select(raw_name(F.col("value")).alias("name")), ["name"], share)
+
+
 def enrich_first_attempt(requests: DataFrame, stats: DataFrame, faults: DataFrame,
                          max_attempts: int = DEFAULT_MAX_ATTEMPTS) -> DataFrame:
     """Full routed rows of every distinct landed request on its first attempt."""

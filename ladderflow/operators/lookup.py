@@ -35,7 +35,7 @@ def salt_count(df: DataFrame) -> int:
 
 def skew_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left",
                    share: float = DEFAULT_HOT_SHARE, salt_by: list[str] | None = None,
-                   salts: int | None = None) -> DataFrame:
+                   salts: int | None = None, hot: DataFrame | None = None) -> DataFrame:
     """Equi-join ``left`` to ``right`` on ``keys``, salting the hot keys of ``left``.
 
     ``right`` must hold at most one row per key (a lookup table); ``how`` is
@@ -43,9 +43,14 @@ def skew_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
     ``salt_by`` (all columns by default), which is deterministic so recomputed
     partitions after an executor loss give the same rows. Right rows of hot
     keys are copied once per salt; that copy is bounded by the hot-key count.
+
+    ``hot`` may supply the hot keys (at most ``1 / share`` rows) from a cheaper
+    source than ``left`` itself, such as raw messages; which keys are salted
+    never changes the result, only how evenly the work spreads.
     """
     n = salts or salt_count(left)
-    hot = F.broadcast(hot_keys(left, keys, share).withColumn("_hot", F.lit(True)))
+    hot_list = hot if hot is not None else hot_keys(left, keys, share)
+    hot = F.broadcast(hot_list.select(*keys).distinct().withColumn("_hot", F.lit(True)))
     hash_cols = [F.col(c) for c in (salt_by or left.columns)]
     # Null keys never match but would all hash to one partition: spread them too.
     spread = F.col("_hot").isNotNull()

@@ -25,12 +25,13 @@ def ordinals(df: DataFrame, group: list[str], order: list[str], out: str,
     ``bucket_bits``, which bounds each bucket to 2**bucket_bits order values).
     """
     bcol = bucket if bucket is not None else F.shiftright(F.col(order[0]), bucket_bits)
-    keyed = df.withColumn("_bkt", bcol)
-    counts = keyed.groupBy(*group, "_bkt").agg(F.count(F.lit(1)).alias("_cnt"))
+    within = Window.partitionBy(*group, "_bkt").orderBy(*order)
+    numbered = df.withColumn("_bkt", bcol).withColumn("_rn", F.row_number().over(within))
+    # Bucket sizes come from the numbered rows, which are already clustered by
+    # bucket: the input is computed and shuffled once for both uses.
+    counts = numbered.groupBy(*group, "_bkt").agg(F.max("_rn").alias("_cnt"))
     before = Window.partitionBy(*group).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*group, "_bkt", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
-    within = Window.partitionBy(*group, "_bkt").orderBy(*order)
-    numbered = keyed.withColumn("_rn", F.row_number().over(within))
     return (numbered.join(offsets, [*group, "_bkt"])
             .withColumn(out, (F.col("_off") + F.col("_rn") - 1 + start).cast("bigint"))
             .drop("_bkt", "_rn", "_off"))
@@ -71,12 +72,12 @@ def running_max_before(df: DataFrame, group: list[str], order: str, value: str,
     bucket table carries the maximum of all earlier buckets, and a window within
     each bucket carries the rest.
     """
-    keyed = df.withColumn("_bkt", F.shiftright(F.col(order), bucket_bits))
-    bucket_max = keyed.groupBy(*group, "_bkt").agg(F.max(value).alias("_bmax"))
+    inside = Window.partitionBy(*group, "_bkt").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    marked = (df.withColumn("_bkt", F.shiftright(F.col(order), bucket_bits))
+              .withColumn("_inside", F.max(value).over(inside)))
+    bucket_max = marked.groupBy(*group, "_bkt").agg(F.max(value).alias("_bmax"))
     earlier = Window.partitionBy(*group).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
     carried = bucket_max.select(*group, "_bkt", F.max("_bmax").over(earlier).alias("_carry"))
-    inside = Window.partitionBy(*group, "_bkt").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    return (keyed.withColumn("_inside", F.max(value).over(inside))
-            .join(carried, [*group, "_bkt"])
+    return (marked.join(carried, [*group, "_bkt"])
             .withColumn(out, F.greatest(F.col("_carry"), F.col("_inside")))
             .drop("_bkt", "_carry", "_inside"))

@@ -115,7 +115,7 @@ def outcome_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def name_mismatch_report(spark: SparkSession, root: str) -> DataFrame:
     req, stats, faults = _enrich_inputs(spark, root)
-    return reports.name_mismatch_report(enrich.enrich_first_attempt(req, stats, faults), stats)
+    return reports.name_mismatch_report(enrich.enrich_first_attempt(req, stats, faults), stats, req)
 
 
 def not_found_feed(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,7 @@ list gives an empty map, never null.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -22,26 +22,32 @@ def has_null_value(entries: Column, value_field: str) -> Column:
         entries, lambda e: e.isNull() | e["name"].isNull() | e[value_field].isNull())
 
 
-def positive_entries(entries: Column, value_field: str) -> Column:
-    """The entries with a positive value, keeping only the last of each repeated name.
+def add_positive_entries(df: DataFrame, entries: str, value_field: str, out: str) -> DataFrame:
+    """Add ``out``: the entries with a positive value, keeping only the last of
+    each repeated name, in list order.
 
-    Lists are short (tens of entries), so the quadratic duplicate check stays
-    cheap and runs inside the JVM.
+    An entry is the last of its name when its position equals the list size
+    minus the name's first position in the reversed name list. The reversed
+    list is computed once per row in its own projection, so each entry costs
+    one native ``array_position`` scan instead of a lambda over all others.
     """
-    kept = F.filter(entries, lambda e: e[value_field] > 0)
-    return F.filter(
-        kept,
-        lambda e, i: ~F.exists(
-            F.slice(kept, i + 2, F.greatest(F.size(kept), F.lit(1))),
-            lambda later: later["name"] == e["name"],
-        ),
-    )
+    kept, rev = f"_{out}_kept", f"_{out}_rev"
+    staged = df.withColumn(kept, F.filter(F.col(entries), lambda e: e[value_field] > 0))
+    staged = staged.withColumn(rev, F.reverse(F.transform(F.col(kept), lambda e: e["name"])))
+    last = F.filter(F.col(kept), lambda e, i: (F.size(F.col(kept)) - F.array_position(F.col(rev), e["name"])) == i)
+    return staged.withColumn(out, last).drop(kept, rev)
 
 
-def positive_map(entries: Column, value_field: str) -> Column:
-    """Name-to-value map of the positive entries, the last repeated name winning."""
-    kept = positive_entries(entries, value_field)
+def entries_to_map(entries: Column, value_field: str) -> Column:
+    """Name-to-value map of entries whose names are already unique."""
     return F.map_from_arrays(
-        F.transform(kept, lambda e: e["name"]),
-        F.transform(kept, lambda e: e[value_field].cast("bigint")),
+        F.transform(entries, lambda e: e["name"]),
+        F.transform(entries, lambda e: e[value_field].cast("bigint")),
     )
+
+
+def add_positive_map(df: DataFrame, entries: str, value_field: str, out: str) -> DataFrame:
+    """Add ``out``: the sparse map of the positive entries, the last repeated name winning."""
+    tmp = f"_{out}_entries"
+    return (add_positive_entries(df, entries, value_field, tmp)
+            .withColumn(out, entries_to_map(F.col(tmp), value_field)).drop(tmp))

@@ -24,12 +24,15 @@ def request_dedup(requests: DataFrame) -> DataFrame:
     """One row per request_id: landing copies of a message are identical rows.
 
     Distinct messages with equal payloads are different requests and are all
-    kept. The single shuffle is an explicit hash repartition on request_id
-    (which spreads evenly and is reused by the de-duplication), so adaptive
-    execution keeps its full width: payload validation, the CPU-heavy step
-    that follows, then runs on every partition instead of a coalesced few.
+    kept. Because copies are whole-row identical, a row-level ``distinct`` is
+    the same as de-duplicating on request_id, and it runs as a hash aggregate
+    (a key-based de-duplication with a binary payload would sort). The single
+    shuffle is an explicit hash repartition on request_id, which spreads evenly,
+    satisfies the aggregate's clustering, and keeps its full width under
+    adaptive execution: payload validation, the CPU-heavy step that follows,
+    then runs on every partition instead of a coalesced few.
     """
-    return requests.repartition(shuffle_width(requests), "request_id").dropDuplicates(["request_id"])
+    return requests.repartition(shuffle_width(requests), "request_id").distinct()
 
 
 def validate_messages(messages: DataFrame, keep: tuple[str, ...] = MESSAGE_COLUMNS) -> DataFrame:

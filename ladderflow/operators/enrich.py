@@ -57,13 +57,15 @@ def outcome_columns(max_attempts: int) -> tuple[Column, Column]:
 
 
 def resolve_attempts(messages: DataFrame, lookup: DataFrame, answers: DataFrame,
-                     max_attempts: int = DEFAULT_MAX_ATTEMPTS) -> DataFrame:
+                     max_attempts: int = DEFAULT_MAX_ATTEMPTS, raw: DataFrame | None = None) -> DataFrame:
     """Route distinct request attempts.
 
     ``messages`` holds one row per (request_id, attempt) with the message
     columns and an ``attempt`` column; ``lookup`` is :func:`lookup_table`;
     ``answers`` is :func:`fault_answers`. The result keeps the raw payload,
     produced_at, the typed player fields and the outcome, reason and maps.
+    Popular names are counted on ``raw`` (the landed messages, copies
+    included) when given, so the de-duplicated input is not recomputed.
     """
     keep = tuple(c for c in ("request_id", "attempt", "topic_partition", "topic_offset",
                              "produced_at", "value") if c in messages.columns)
@@ -72,7 +74,7 @@ def resolve_attempts(messages: DataFrame, lookup: DataFrame, answers: DataFrame,
     joined = skew_safe_join(with_answers, lookup.withColumnRenamed("skills", "_skills")
                             .withColumnRenamed("activities", "_activities"),
                             ["name"], how="left", salt_by=["request_id", "attempt"],
-                            hot=hot_names(messages))
+                            hot=hot_names(raw if raw is not None else messages))
     outcome, reason = outcome_columns(max_attempts)
     routed = joined.select("*", outcome.alias("outcome"), reason.alias("reason"))
     scraped = F.col("outcome") == "scraped"
@@ -99,7 +101,7 @@ def enrich_first_attempt(requests: DataFrame, stats: DataFrame, faults: DataFram
                          max_attempts: int = DEFAULT_MAX_ATTEMPTS) -> DataFrame:
     """Full routed rows of every distinct landed request on its first attempt."""
     messages = request_dedup(requests).withColumn("attempt", F.lit(1))
-    return resolve_attempts(messages, lookup_table(stats), fault_answers(faults, 1), max_attempts)
+    return resolve_attempts(messages, lookup_table(stats), fault_answers(faults, 1), max_attempts, raw=requests)
 
 
 def enrich_batch(requests: DataFrame, stats: DataFrame, faults: DataFrame) -> DataFrame:
@@ -146,5 +148,5 @@ def final_outcomes(requests: DataFrame, stats: DataFrame, faults: DataFrame,
                               a).otherwise(acc))
     messages = (request_dedup(requests).join(redirects, "request_id", "left")
                 .withColumn("attempt", first_clear.cast("int")).drop("_redirected"))
-    routed = resolve_attempts(messages, lookup_table(stats), fault_answers(faults), max_attempts)
+    routed = resolve_attempts(messages, lookup_table(stats), fault_answers(faults), max_attempts, raw=requests)
     return routed.withColumn("attempt", F.when(F.col("reason") == "invalid", F.lit(1)).otherwise(F.col("attempt")))

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladderflow.functions.stats import has_null_value, positive_map
+from ladderflow.functions.stats import add_positive_map, has_null_value
 from ladderflow.operators.audit import request_dedup, validate_messages
 from ladderflow.operators.dispatch import QUOTA_CALLS, QUOTA_SECONDS, worker_of
 from ladderflow.operators.lookup import checked_broadcast
@@ -84,9 +84,10 @@ def route_answers(answers: DataFrame, max_attempts: int = 3) -> DataFrame:
     routed = answers.select("request_id", "attempt", "player_id", "name", "worker_id", outcome.alias("outcome"),
                             reason.alias("reason"), "skills", "activities")
     scraped = F.col("outcome") == "scraped"
-    return routed.select("request_id", "attempt", "player_id", "name", "worker_id", "outcome", "reason",
-                         F.when(scraped, positive_map(F.col("skills"), "xp")).alias("skills"),
-                         F.when(scraped, positive_map(F.col("activities"), "score")).alias("activities"))
+    mapped = add_positive_map(add_positive_map(routed, "skills", "xp", "_sk"), "activities", "score", "_ac")
+    return mapped.select("request_id", "attempt", "player_id", "name", "worker_id", "outcome", "reason",
+                         F.when(scraped, F.col("_sk")).alias("skills"),
+                         F.when(scraped, F.col("_ac")).alias("activities"))
 
 
 def remote_enrich(requests: DataFrame, pool: DataFrame, open_session: Callable[[str], Callable[[str], dict]],

@@ -84,10 +84,11 @@ def run_request_dedup(spark: SparkSession, requests: DataFrame, out_dir: str) ->
 def write_stats_maps(spark: SparkSession, stats: DataFrame, out_dir: str) -> DataFrame:
     """Write the sparse maps as a name-keyed table: range-partitioned and sorted by name,
     so a lookup by name reads only the files and row groups whose range holds it."""
-    maps = snapshot.stats_maps(stats)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    (maps.repartitionByRange(parts, "name").sortWithinPartitions("name")
-     .write.mode("overwrite").parquet(f"{out_dir}/stats_maps"))
+    # Range-partition the raw rows first: the partitioner samples plain names,
+    # and the maps are built once, in parallel, after the shuffle.
+    maps = snapshot.stats_maps(stats.repartitionByRange(parts, "name"))
+    maps.sortWithinPartitions("name").write.mode("overwrite").parquet(f"{out_dir}/stats_maps")
     return spark.read.parquet(f"{out_dir}/stats_maps")
 
 

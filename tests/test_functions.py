@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 import brute
 from ladderflow.functions.json_codec import nothing_after_first_value, to_json_bytes
-from ladderflow.functions.stats import has_null_value, positive_map
+from ladderflow.functions.stats import add_positive_map, has_null_value
 from ladderflow.operators.audit import validate_messages
 from ladderflow.operators.lookup import skew_safe_join
 from ladderflow.operators.ordering import ordinals, rank_desc, running_max_before
@@ -87,7 +87,7 @@ def test_positive_map_rules(spark):
         [("x", 3), ("y", 1), ("x", 9)],
     ]
     df = spark.createDataFrame([([{"name": n, "xp": v} for n, v in c],) for c in cases], schema)
-    got = [dict(r[0]) for r in df.select(positive_map(F.col("a"), "xp")).collect()]
+    got = [dict(r.m) for r in add_positive_map(df, "a", "xp", "m").collect()]
     assert got == [brute.positive_map([{"name": n, "xp": v} for n, v in c], "xp") for c in cases]
     assert got[3] == {"a": 4600000000}
 

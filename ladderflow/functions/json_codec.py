@@ -11,7 +11,7 @@ Repeated object keys keep their last value once
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A JSON string literal; possessive quantifiers keep the scan linear.
@@ -62,6 +62,18 @@ def nothing_after_first_value(text: Column) -> Column:
             .otherwise(trimmed.rlike(r"[\]}]$") & (F.length(brackets) > 0) & depth_ok))
 
 
+def fence(df: DataFrame) -> DataFrame:
+    """Stop the optimizer from inlining ``df``'s computed columns into later filters.
+
+    Filters are pushed below projections by substituting the projected
+    expressions; above a JSON parse that copies the parse into every
+    reference (over a hundred parses per message for a player record). A
+    one-element ``inline`` generator passes rows through unchanged, and
+    predicates on its output stay above it, so each message is parsed once.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
 def to_json_text(record: Column) -> Column:
     """Serialize a struct to compact JSON text with null fields written out."""
     return F.to_json(record, {"ignoreNullFields": "false"})

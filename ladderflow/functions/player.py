@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ladderflow.functions.json_codec import (
+    fence,
     nothing_after_first_value,
     parse_json,
     payload_text,
@@ -97,5 +98,5 @@ def with_player_fields(messages: DataFrame, keep: tuple[str, ...], value: str =
         error = error.when(cond, F.lit(msg))
     judged = staged.select("*", error.alias("error"))
     valid = F.col("error").isNull()
-    return judged.select(*keep, valid.alias("valid"), "error",
-                         *[F.when(valid, F.col(f"_t_{k}")).alias(k) for k in PLAYER_FIELDS])
+    return fence(judged.select(*keep, valid.alias("valid"), "error",
+                               *[F.when(valid, F.col(f"_t_{k}")).alias(k) for k in PLAYER_FIELDS]))

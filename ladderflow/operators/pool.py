@@ -25,7 +25,7 @@ from ladderflow.functions.endpoints import (
     page_readable,
     page_records,
 )
-from ladderflow.functions.json_codec import parse_json
+from ladderflow.functions.json_codec import fence, parse_json
 from ladderflow.operators.lookup import checked_broadcast
 from ladderflow.operators.ordering import ordinals
 from ladderflow.session import configure_json_session
@@ -39,11 +39,11 @@ def listing_pages(listings: DataFrame) -> DataFrame:
     configure_json_session(pages.sparkSession)
     parsed = pages.select("listing_id", "page_no", "http_status", "body",
                           parse_json(F.col("body")).alias("_v"))
-    return parsed.select(
+    return fence(parsed.select(
         "listing_id", "page_no",
         page_readable(F.col("http_status"), F.col("body"), F.col("_v")).alias("readable"),
         F.coalesce(is_last_page(F.col("_v")), F.lit(False)).alias("last"),
-        page_records(F.col("_v")).alias("_results"))
+        page_records(F.col("_v")).alias("_results")))
 
 
 def listing_records(pages: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def listing_records(pages: DataFrame) -> DataFrame:
     recs = (pages.where(F.col("readable"))
             .select("listing_id", "page_no", F.posexplode("_results").alias("pos", "_r")))
     fields = endpoint_fields(F.col("_r"))
-    typed = recs.select("listing_id", "page_no", "pos", *[c.alias(k) for k, c in fields.items()])
+    typed = fence(recs.select("listing_id", "page_no", "pos", *[c.alias(k) for k, c in fields.items()]))
     ok = F.lit(True)
     for k in fields:
         ok = ok & F.col(k).isNotNull()

@@ -20,6 +20,17 @@ def shuffle_width(df: DataFrame) -> int:
         return 200
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the shuffle width when it arrives on fewer partitions.
+
+    A small table stored as one file is read by one task; before CPU-heavy
+    per-row work (array functions, JSON) it is worth one cheap shuffle. Large
+    tables made of many files already span many partitions and pass through.
+    """
+    width = shuffle_width(df)
+    return df.repartition(width) if df.rdd.getNumPartitions() < width else df
+
+
 def request_dedup(requests: DataFrame) -> DataFrame:
     """One row per request_id: landing copies of a message are identical rows.
 

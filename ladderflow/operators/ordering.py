@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ladderflow.operators.lookup import skew_safe_join
+from ladderflow.operators.lookup import DEFAULT_HOT_SHARE, skew_safe_join
 
 
 def ordinals(df: DataFrame, group: list[str], order: list[str], out: str,
@@ -61,7 +61,11 @@ def rank_desc(df: DataFrame, group: list[str], value: str, out: str = "rank") ->
     ranked = (distinct.withColumn("_gt", F.coalesce(F.sum("_ties").over(inside), F.lit(0)))
               .join(above, [*group, "_bkt"])
               .select(*group, value, (1 + F.col("_above") + F.col("_gt")).cast("bigint").alias(out)))
-    return skew_safe_join(df, ranked, [*group, value], how="inner")
+    # The tie counts are the key frequencies: popular (group, value) pairs come
+    # from them without another pass over the rows.
+    total = distinct.agg(F.sum("_ties")).scalar()
+    hot = distinct.where(F.col("_ties") >= total * F.lit(DEFAULT_HOT_SHARE)).select(*group, value)
+    return skew_safe_join(df, ranked, [*group, value], how="inner", hot=hot)
 
 
 def running_max_before(df: DataFrame, group: list[str], order: str, value: str, out: str,

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ladderflow.functions.stats import add_positive_entries, add_positive_map, has_null_value
+from ladderflow.operators.audit import spread
 from ladderflow.operators.ordering import rank_desc
 
 # (list column, value field, kind label) of the two statistic families.
@@ -24,7 +25,7 @@ def lookup_table(stats: DataFrame) -> DataFrame:
     which may be empty. The table is unique by name, as the source is.
     """
     bad = has_null_value(F.col("skills"), "xp") | has_null_value(F.col("activities"), "score")
-    flagged = stats.select("name", bad.alias("bad_stats"), "skills", "activities")
+    flagged = spread(stats).select("name", bad.alias("bad_stats"), "skills", "activities")
     mapped = add_positive_map(add_positive_map(flagged, "skills", "xp", "_sk"), "activities", "score", "_ac")
     return mapped.select("name", "bad_stats",
                          F.when(~F.col("bad_stats"), F.col("_sk")).alias("skills"),
@@ -43,7 +44,8 @@ def stat_entries(stats: DataFrame, family: str) -> DataFrame:
     map is built only to be taken apart again.
     """
     list_col, value_field, _ = next(f for f in FAMILIES if f[0] == family)
-    usable = stats.where(~(has_null_value(F.col("skills"), "xp") | has_null_value(F.col("activities"), "score")))
+    usable = spread(stats).where(~(has_null_value(F.col("skills"), "xp")
+                                   | has_null_value(F.col("activities"), "score")))
     kept = add_positive_entries(usable.select("name", list_col), list_col, value_field, "_kept")
     return (kept.select("name", F.explode("_kept").alias("e"))
             .select("name", F.col("e.name").alias("stat"), F.col(f"e.{value_field}").cast("bigint").alias("value")))

@@ -71,8 +71,9 @@ def test_replayed_batch_publishes_nothing_new(spark, inputs):
     run = tempfile.mkdtemp(prefix="run-")
     batch = req.dropDuplicates(["request_id"]).limit(200).withColumn("attempt", F.lit(1))
     answers = enrich.fault_answers(faults)
+    lookup = enrich_stream.lookup_snapshot(spark, stats, f"{run}/out")
     for _ in range(2):
-        enrich_stream._publish_batch(spark, batch, 7, stats, answers, f"{run}/out", f"{run}/topic", 3)
+        enrich_stream._publish_batch(spark, batch, 7, lookup, answers, f"{run}/out", f"{run}/topic", 3)
     outcomes = spark.read.parquet(f"{run}/out/outcomes")
     assert outcomes.count() == outcomes.select("request_id").distinct().count()
     assert spark.read.parquet(f"{run}/out/dead_letter").count() == outcomes.where(F.col("outcome") == "failed").count()

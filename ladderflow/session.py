@@ -30,6 +30,20 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def materialize(df, name: str):
+    """Write ``df`` once to a fresh folder under the work root and read it back.
+
+    A lineage cut for intermediate results that several later steps read: the
+    plan runs exactly once (``DataFrame.checkpoint`` without caching would run
+    it twice), and the files live in the shared work folder, so a lost
+    executor does not lose them.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the work root for one run of a job."""
     return f"{work_root(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"

@@ -76,7 +76,7 @@ def valid_requests(requests: DataFrame) -> DataFrame:
             .drop("valid", "error", "value"))
 
 
-# Reference SQL (DuckDB over the landed tables as views), used by the tests.
+# SQL stating the expected result (DuckDB over the landed tables as views), used by the tests.
 REQUEST_DEDUP_SQL = """
 SELECT DISTINCT request_id, topic_partition, topic_offset, produced_at, value FROM scrape_requests
 """

@@ -115,7 +115,7 @@ def snapshot_quality(stats: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB or Spark SQL over the landed tables as views), used by
+# SQL stating the expected results (DuckDB over the landed tables as views), used by
 # the tests to check the operators above on whole tables.
 
 _USABLE_ENTRIES_SQL = """

@@ -21,7 +21,7 @@ def _player_struct() -> F.Column:
 def scraped_records(stored: DataFrame) -> DataFrame:
     """Scraped outcomes as output records: the player and its two sparse maps."""
     record = F.struct(_player_struct().alias("player_data"),
-                      F.struct("skills", "activities").alias("hiscore_data"))
+                      F.struct("skills", "activities").alias("stats_data"))
     return stored.where(F.col("outcome") == "scraped").select("request_id", to_json_text(record).alias("json"))
 
 

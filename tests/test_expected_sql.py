@@ -1,4 +1,4 @@
-"""Whole-table checks of operators against their reference SQL run in DuckDB."""
+"""Whole-table checks of operators against SQL stating their expected results, run in DuckDB."""
 
 import math
 
@@ -46,7 +46,7 @@ CASES = [
 
 @pytest.mark.parametrize("table", ["sf001", "odd"])
 @pytest.mark.parametrize("name,sql,source,op", CASES, ids=[c[0] for c in CASES])
-def test_operator_matches_reference_sql(spark, request, table, name, sql, source, op):
+def test_operator_matches_expected_sql(spark, request, table, name, sql, source, op):
     root = request.getfixturevalue(table)
     expected = _duck(root).execute(sql).fetchall()
     got = op(read_table(spark, root, source)).collect()

@@ -112,3 +112,9 @@ def test_requests_per_minute_equals_whole_table_count(spark, sf001, inputs):
            .groupBy(F.window("produced_at", "1 minute").start.alias("window_start"))
            .agg(F.count(F.lit(1)).alias("requests")))
     assert _rows(got, ["window_start", "requests"]) == _rows(exp, ["window_start", "requests"])
+    final = spark.read.parquet(f"{run}/out/final")
+    assert final.count() == final.select("window_start").distinct().count() > 0
+    expected = {r.window_start: r.requests for r in exp.collect()}
+    assert all(expected[r.window_start] == r.requests for r in final.collect())
+    newest = max(expected)
+    assert final.agg(F.max("window_start")).first()[0] <= newest

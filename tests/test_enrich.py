@@ -79,3 +79,20 @@ def test_final_outcomes_follow_the_retry_cycle(spark, odd):
         g = got[rid]
         assert (g.attempt, g.outcome, g.reason) == (e["attempt"], e["outcome"], e["reason"]), rid
         assert g.outcome != "retry"
+
+
+def test_enrich_without_broadcast_joins(spark, odd):
+    """The shape a large cluster sees: every join shuffles, hot names are salted."""
+    req, stats, faults, raw, snap, fset = _inputs(spark, odd)
+    exp = brute.enrich(raw, snap, fset)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        routed = E.enrich_batch(req, stats, faults)
+        plan = routed._jdf.queryExecution().executedPlan().toString()
+        got = {r.request_id: r for r in routed.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" in plan
+    assert {rid: (g.outcome, g.reason, _as_dict(g.skills)) for rid, g in got.items()} == {
+        rid: (e["outcome"], e["reason"], e["skills"]) for rid, e in exp.items()}

@@ -62,7 +62,7 @@ def nothing_after_first_value(text: Column) -> Column:
             .otherwise(trimmed.rlike(r"[\]}]$") & (F.length(brackets) > 0) & depth_ok))
 
 
-def fence(df: DataFrame) -> DataFrame:
+def fence(df: DataFrame, passthrough: tuple[str, ...] = ()) -> DataFrame:
     """Stop the optimizer from inlining ``df``'s computed columns into later filters.
 
     Filters are pushed below projections by substituting the projected
@@ -70,8 +70,11 @@ def fence(df: DataFrame) -> DataFrame:
     reference (over a hundred parses per message for a player record). A
     one-element ``inline`` generator passes rows through unchanged, and
     predicates on its output stay above it, so each message is parsed once.
+    ``passthrough`` columns (plain input columns) bypass the generator and
+    keep their identity, so an existing partitioning on them still holds.
     """
-    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+    fenced = [F.col(c) for c in df.columns if c not in passthrough]
+    return df.select(*passthrough, F.inline(F.array(F.struct(*fenced))))
 
 
 def to_json_text(record: Column) -> Column:

@@ -99,4 +99,4 @@ def with_player_fields(messages: DataFrame, keep: tuple[str, ...], value: str =
     judged = staged.select("*", error.alias("error"))
     valid = F.col("error").isNull()
     return fence(judged.select(*keep, valid.alias("valid"), "error",
-                               *[F.when(valid, F.col(f"_t_{k}")).alias(k) for k in PLAYER_FIELDS]))
+                               *[F.when(valid, F.col(f"_t_{k}")).alias(k) for k in PLAYER_FIELDS]), keep)

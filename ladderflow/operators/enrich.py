@@ -24,21 +24,23 @@ RESULT_COLUMNS = ("request_id", "outcome", "reason", "player_id", "name", "skill
 
 
 def fault_answers(faults: DataFrame, attempt: int | None = None) -> DataFrame:
-    """Per (request_id, attempt): whether the source redirected or failed.
+    """Per request_id: the attempts the source redirected and the attempts it failed.
 
-    Rows logged twice collapse here; the aggregate is map-side combined.
+    Keyed by request_id alone, so joining it to requests that are already
+    hash-partitioned by request_id shuffles only this (smaller) side. Rows
+    logged twice collapse in the sets; the aggregate is map-side combined.
     """
     if attempt is not None:
         faults = faults.where(F.col("attempt") == attempt)
-    return faults.groupBy("request_id", "attempt").agg(
-        F.bool_or(F.col("fault") == "redirect").alias("redirected"),
-        F.bool_or(F.col("fault") == "error").alias("errored"))
+    return faults.groupBy("request_id").agg(
+        F.collect_set(F.when(F.col("fault") == "redirect", F.col("attempt"))).alias("redirected_attempts"),
+        F.collect_set(F.when(F.col("fault") == "error", F.col("attempt"))).alias("failed_attempts"))
 
 
 def outcome_columns(max_attempts: int) -> tuple[Column, Column]:
     """(outcome, reason) from validity, fault answers and the lookup result."""
-    redirected = F.coalesce(F.col("redirected"), F.lit(False))
-    errored = F.coalesce(F.col("errored"), F.lit(False))
+    redirected = F.coalesce(F.array_contains("redirected_attempts", F.col("attempt")), F.lit(False))
+    errored = F.coalesce(F.array_contains("failed_attempts", F.col("attempt")), F.lit(False))
     found = F.col("bad_stats").isNotNull()
     outcome = (F.when(~F.col("valid"), "failed")
                .when(redirected & (F.col("attempt") < max_attempts), "retry")
@@ -70,7 +72,7 @@ def resolve_attempts(messages: DataFrame, lookup: DataFrame, answers: DataFrame,
     keep = tuple(c for c in ("request_id", "attempt", "topic_partition", "topic_offset",
                              "produced_at", "value") if c in messages.columns)
     checked = validate_messages(messages, keep)
-    with_answers = checked.join(answers, ["request_id", "attempt"], "left")
+    with_answers = checked.join(answers, "request_id", "left")
     joined = skew_safe_join(with_answers, lookup.withColumnRenamed("skills", "_skills")
                             .withColumnRenamed("activities", "_activities"),
                             ["name"], how="left", salt_by=["request_id", "attempt"],

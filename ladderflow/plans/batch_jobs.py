@@ -112,6 +112,12 @@ def publish_pools(spark: SparkSession, listings: DataFrame, pool_dir: str) -> Da
     stored_audit = spark.read.parquet(f"{pool_dir}/audit")
     (pool.pool_versions(listings, stored_audit)
      .write.mode("overwrite").partitionBy("listing_id").parquet(f"{pool_dir}/versions"))
+    return read_pool_in_force(spark, pool_dir)
+
+
+def read_pool_in_force(spark: SparkSession, pool_dir: str) -> DataFrame:
+    """The pool in force as last published in ``pool_dir``, listed afresh on each call."""
+    stored_audit = spark.read.parquet(f"{pool_dir}/audit")
     versions = spark.read.schema("idx BIGINT, url STRING, listing_id BIGINT").parquet(f"{pool_dir}/versions")
     return pool.pool_in_force(stored_audit, versions)
 

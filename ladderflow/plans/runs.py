@@ -218,8 +218,9 @@ def drain_estimate(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_rate_quota(spark: SparkSession, root: str) -> DataFrame:
     """Quota windows on the request stream, counts carried in checkpointed state."""
-    current = _current_pool(spark, root, "stream_rate_quota")
+    (listings,) = _tables(spark, root, "proxy_listings")
     run = new_run_dir(spark, "stream_rate_quota")
+    batch_jobs.publish_pools(spark, listings, f"{run}/pool")
     messages = stream_table(spark, root, "scrape_requests")
-    return quota_stream.run_quota_stream(spark, messages, current, f"{run}/out", f"{run}/checkpoint")
+    return quota_stream.run_quota_stream(spark, messages, f"{run}/pool", f"{run}/out", f"{run}/checkpoint")
 

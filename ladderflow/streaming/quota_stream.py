@@ -18,6 +18,7 @@ from ladderflow.operators.audit import validate_messages
 from ladderflow.operators.dispatch import QUOTA_CALLS, worker_of
 from ladderflow.operators.lookup import checked_broadcast
 from ladderflow.operators.ordering import ordinals
+from ladderflow.plans.batch_jobs import read_pool_in_force
 from ladderflow.session import committed, is_dir
 from ladderflow.streaming.enrich_stream import drop_landing_copies
 
@@ -55,9 +56,14 @@ def number_batch(batch: DataFrame, pool_size: int, served: DataFrame, limit: int
                     "_number"))
 
 
-def start_quota_stream(spark: SparkSession, messages: DataFrame, pool: DataFrame, out_dir: str,
+def start_quota_stream(spark: SparkSession, messages: DataFrame, pool: DataFrame | str, out_dir: str,
                        checkpoint: str, available_now: bool = True):
-    """Start labelling a stream of request messages with per-worker quota windows."""
+    """Start labelling a stream of request messages with per-worker quota windows.
+
+    ``pool`` is either a fixed pool DataFrame or the folder where pool versions
+    are published; with a folder, every micro-batch reads the pool then in
+    force, so a refresh applies from the next micro-batch on.
+    """
     state_dir = f"{checkpoint}/worker_counts"
     deduped = drop_landing_copies(messages.select("request_id", "produced_at", "value"))
 
@@ -66,7 +72,8 @@ def start_quota_stream(spark: SparkSession, messages: DataFrame, pool: DataFrame
         state_target = f"{state_dir}/batch_id={batch_id}"
         if committed(spark, target) and committed(spark, state_target):
             return
-        n = pool.count()
+        current = read_pool_in_force(spark, pool) if isinstance(pool, str) else pool
+        n = current.count()
         if n == 0:
             raise ValueError("the endpoint pool is empty: no worker can take requests")
         served = _state_before(spark, state_dir, batch_id)
@@ -83,7 +90,7 @@ def start_quota_stream(spark: SparkSession, messages: DataFrame, pool: DataFrame
     return writer.start()
 
 
-def run_quota_stream(spark: SparkSession, messages: DataFrame, pool: DataFrame, out_dir: str,
+def run_quota_stream(spark: SparkSession, messages: DataFrame, pool: DataFrame | str, out_dir: str,
                      checkpoint: str) -> DataFrame:
     """Run the quota stream over all available input and return every labelled request."""
     start_quota_stream(spark, messages, pool, out_dir, checkpoint).awaitTermination()

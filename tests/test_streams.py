@@ -118,3 +118,26 @@ def test_requests_per_minute_equals_whole_table_count(spark, sf001, inputs):
     assert all(expected[r.window_start] == r.requests for r in final.collect())
     newest = max(expected)
     assert final.agg(F.max("window_start")).first()[0] <= newest
+
+
+def test_quota_stream_applies_a_pool_refresh_from_the_next_batch(spark, sf001):
+    from ladderflow.plans import batch_jobs
+
+    listings = read_table(spark, sf001, "proxy_listings")
+    run = tempfile.mkdtemp(prefix="run-")
+    accepted = sorted(r.listing_id for r in pool.listing_audit(listings).where("accepted").collect())
+    older = listings.where(F.col("listing_id") <= accepted[0])
+    n_old = batch_jobs.publish_pools(spark, older, f"{run}/pool").count()
+    topic = _land(spark, sf001, 3)
+    first = (spark.readStream.schema(SCRAPE_REQUESTS).option("maxFilesPerTrigger", "1")
+             .parquet(f"{topic}/part-000"))
+    quota_stream.run_quota_stream(spark, first, f"{run}/pool", f"{run}/out", f"{run}/ck")
+    n_new = batch_jobs.publish_pools(spark, listings, f"{run}/pool").count()
+    got = quota_stream.run_quota_stream(spark, _stream(spark, topic), f"{run}/pool", f"{run}/out", f"{run}/ck")
+    batches = spark.read.parquet(f"{run}/out/windows")
+    first_batch = batches.where("batch_id = 0")
+    later = batches.where("batch_id > 0")
+    assert first_batch.where(F.col("worker_id") != F.pmod("player_id", F.lit(n_old))).count() == 0
+    assert later.count() > 0
+    assert later.where(F.col("worker_id") != F.pmod("player_id", F.lit(n_new))).count() == 0
+    assert got.count() == got.select("request_id").distinct().count()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ladderflow.functions.json_codec import to_json_text
 from ladderflow.operators import audit, enrich, merge, pool, seed, snapshot
 from ladderflow.plans.versioned import merge_run
+from ladderflow.session import committed, is_dir, write_once
 from ladderflow.schemas import PLAYER_FIELDS
 from ladderflow.sources.topics import append_messages, new_messages
 
@@ -44,9 +45,9 @@ def retry_messages(stored: DataFrame) -> DataFrame:
 
 def write_outputs(stored: DataFrame, out_dir: str, topic_dir: str | None, writer_id: str) -> None:
     """Write every routed output of one stored outcome set."""
-    scraped_records(stored).write.mode("overwrite").parquet(f"{out_dir}/scraped")
-    not_found_records(stored).write.mode("overwrite").parquet(f"{out_dir}/not_found")
-    dead_letters(stored).write.mode("overwrite").parquet(f"{out_dir}/dead_letter")
+    write_once(scraped_records(stored), f"{out_dir}/scraped")
+    write_once(not_found_records(stored), f"{out_dir}/not_found")
+    write_once(dead_letters(stored), f"{out_dir}/dead_letter")
     if topic_dir is not None:
         append_messages(retry_messages(stored), topic_dir, writer_id)
 
@@ -60,7 +61,7 @@ def run_enrich_batch(spark: SparkSession, requests: DataFrame, stats: DataFrame,
     request topic as attempt 2. Returns the stored outcomes in result shape.
     """
     routed = enrich.enrich_first_attempt(requests, stats, faults)
-    routed.write.mode("overwrite").parquet(f"{out_dir}/outcomes")
+    write_once(routed, f"{out_dir}/outcomes")
     stored = spark.read.parquet(f"{out_dir}/outcomes")
     write_outputs(stored, out_dir, topic_dir, f"retry-{run_id}")
     return stored.select(*enrich.RESULT_COLUMNS)
@@ -69,15 +70,15 @@ def run_enrich_batch(spark: SparkSession, requests: DataFrame, stats: DataFrame,
 def run_topic_audit(spark: SparkSession, requests: DataFrame, out_dir: str) -> DataFrame:
     """Validate every distinct message; quarantine the invalid ones with payload and error."""
     checked = audit.validate_messages(audit.request_dedup(requests))
-    checked.write.mode("overwrite").parquet(f"{out_dir}/checked")
+    write_once(checked, f"{out_dir}/checked")
     stored = spark.read.parquet(f"{out_dir}/checked")
-    audit.quarantine(stored).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    write_once(audit.quarantine(stored), f"{out_dir}/quarantine")
     return stored.select("request_id", "valid", *PLAYER_FIELDS)
 
 
 def run_request_dedup(spark: SparkSession, requests: DataFrame, out_dir: str) -> DataFrame:
     """Write the topic without landing copies; returns the written table."""
-    audit.request_dedup(requests).write.mode("overwrite").parquet(f"{out_dir}/requests")
+    write_once(audit.request_dedup(requests), f"{out_dir}/requests")
     return spark.read.parquet(f"{out_dir}/requests")
 
 
@@ -88,7 +89,7 @@ def write_stats_maps(spark: SparkSession, stats: DataFrame, out_dir: str) -> Dat
     # Range-partition the raw rows first: the partitioner samples plain names,
     # and the maps are built once, in parallel, after the shuffle.
     maps = snapshot.stats_maps(stats.repartitionByRange(parts, "name"))
-    maps.sortWithinPartitions("name").write.mode("overwrite").parquet(f"{out_dir}/stats_maps")
+    write_once(maps.sortWithinPartitions("name"), f"{out_dir}/stats_maps")
     return spark.read.parquet(f"{out_dir}/stats_maps")
 
 
@@ -100,41 +101,60 @@ def run_seed(spark: SparkSession, roster: DataFrame, topic_dir: str, writer_id:
 
 
 def publish_pools(spark: SparkSession, listings: DataFrame, pool_dir: str) -> DataFrame:
-    """Write each accepted listing's pool as its own version; return the pool in force.
+    """Publish the pool versions of the landed listings; return the pool in force.
 
-    Versions are keyed by listing_id, so publishing again rewrites the same
-    versions; rejected or incomplete listings publish nothing and leave the
-    previous pool in force. The pool in force is read back from the written
-    tables, so later jobs reuse it without recomputing the listing checks.
+    Each publish writes a new folder ``publish-<n>`` (the audit and one pool
+    version per accepted listing) and never touches earlier ones, so readers
+    keep the previous pool until the new folder is complete. Rejected or
+    incomplete listings add no version and leave the previous pool in force.
     """
-    audit = pool.listing_audit(listings)
-    audit.write.mode("overwrite").parquet(f"{pool_dir}/audit")
-    stored_audit = spark.read.parquet(f"{pool_dir}/audit")
-    (pool.pool_versions(listings, stored_audit)
-     .write.mode("overwrite").partitionBy("listing_id").parquet(f"{pool_dir}/versions"))
+    done = _publishes(spark, pool_dir)
+    target = f"{pool_dir}/publish-{(done[-1][0] + 1) if done else 1:08d}"
+    write_once(pool.listing_audit(listings), f"{target}/audit")
+    stored_audit = spark.read.parquet(f"{target}/audit")
+    write_once(pool.pool_versions(listings, stored_audit), f"{target}/versions", ["listing_id"])
     return read_pool_in_force(spark, pool_dir)
 
 
+def _publishes(spark: SparkSession, pool_dir: str) -> list[tuple[int, str]]:
+    """(number, folder) of the finished publishes in ``pool_dir``, oldest first."""
+    if not is_dir(spark, pool_dir):
+        return []
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(pool_dir)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        folder = f"{pool_dir}/{name}"
+        if name.startswith("publish-") and committed(spark, f"{folder}/versions"):
+            found.append((int(name.split("-", 1)[1]), folder))
+    return sorted(found)
+
+
 def read_pool_in_force(spark: SparkSession, pool_dir: str) -> DataFrame:
     """The pool in force as last published in ``pool_dir``, listed afresh on each call."""
-    stored_audit = spark.read.parquet(f"{pool_dir}/audit")
-    versions = spark.read.schema("idx BIGINT, url STRING, listing_id BIGINT").parquet(f"{pool_dir}/versions")
+    done = _publishes(spark, pool_dir)
+    if not done:
+        return spark.createDataFrame([], "idx BIGINT, url STRING, listing_id BIGINT")
+    folder = done[-1][1]
+    stored_audit = spark.read.parquet(f"{folder}/audit")
+    versions = spark.read.schema("idx BIGINT, url STRING, listing_id BIGINT").parquet(f"{folder}/versions")
     return pool.pool_in_force(stored_audit, versions)
 
 
 def run_listing_audit(spark: SparkSession, listings: DataFrame, out_dir: str) -> DataFrame:
     """Audit every listing and quarantine its bad records with listing, page and position."""
-    pool.bad_records(listings).write.mode("overwrite").parquet(f"{out_dir}/bad_records")
+    write_once(pool.bad_records(listings), f"{out_dir}/bad_records")
     return pool.listing_audit(listings)
 
 
 def publish_not_found(spark: SparkSession, routed: DataFrame, out_dir: str) -> DataFrame:
     """Publish each unknown player once, as JSON with nulls written out."""
     feed = merge.not_found_feed(routed)
-    feed.write.mode("overwrite").parquet(f"{out_dir}/not_found_feed")
+    write_once(feed, f"{out_dir}/not_found_feed")
     stored = spark.read.parquet(f"{out_dir}/not_found_feed")
-    (stored.select(to_json_text(F.struct(*PLAYER_FIELDS)).alias("json"))
-     .write.mode("overwrite").parquet(f"{out_dir}/not_found_topic"))
+    write_once(stored.select(to_json_text(F.struct(*PLAYER_FIELDS)).alias("json")), f"{out_dir}/not_found_topic")
     return stored
 
 

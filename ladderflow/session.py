@@ -40,7 +40,7 @@ def materialize(df, name: str):
     """
     spark = df.sparkSession
     path = new_run_dir(spark, name)
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -85,3 +85,19 @@ def is_dir(spark: SparkSession, path: str) -> bool:
 def committed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` finished (its _SUCCESS marker exists)."""
     return path_exists(spark, f"{path}/_SUCCESS")
+
+
+def write_once(df, path: str, partition_by: list[str] | None = None) -> None:
+    """Write ``df`` as Parquet to ``path`` unless a finished write is already there.
+
+    Each such folder belongs to one job output (a run's table, a micro-batch's
+    folder, a table version). A committed folder is kept as it is, so a replay
+    publishes nothing new; a folder without a commit marker can only be the
+    leftover of this job's own interrupted attempt, and is replaced.
+    """
+    if committed(df.sparkSession, path):
+        return
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ladderflow.session import committed
+from ladderflow.session import committed, write_once
 from ladderflow.streaming.enrich_stream import LATENESS
 
 
@@ -57,11 +57,10 @@ def start_minute_counts(spark: SparkSession, messages: DataFrame, out_dir: str,
     its batch id, and publishes the minutes that became final with it."""
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         target = f"{out_dir}/updates/batch_id={batch_id}"
-        if not committed(spark, target):
-            batch.write.mode("overwrite").parquet(target)
+        write_once(batch, target)
         final = f"{out_dir}/final/batch_id={batch_id}"
         if not committed(spark, final):
-            newly_final(spark.read.parquet(f"{out_dir}/updates"), batch_id).write.mode("overwrite").parquet(final)
+            write_once(newly_final(spark.read.parquet(f"{out_dir}/updates"), batch_id), final)
 
     writer = (minute_counts(messages).writeStream.outputMode("update").foreachBatch(each_batch)
               .option("checkpointLocation", checkpoint))

@@ -19,7 +19,7 @@ from ladderflow.operators.dispatch import QUOTA_CALLS, worker_of
 from ladderflow.operators.lookup import checked_broadcast
 from ladderflow.operators.ordering import ordinals
 from ladderflow.plans.batch_jobs import read_pool_in_force
-from ladderflow.session import committed, is_dir
+from ladderflow.session import committed, is_dir, write_once
 from ladderflow.streaming.enrich_stream import drop_landing_copies
 
 STATE_SCHEMA = "worker_id BIGINT, served BIGINT"
@@ -78,12 +78,13 @@ def start_quota_stream(spark: SparkSession, messages: DataFrame, pool: DataFrame
             raise ValueError("the endpoint pool is empty: no worker can take requests")
         served = _state_before(spark, state_dir, batch_id)
         labelled = number_batch(batch, n, served)
-        labelled.drop("_number").write.mode("overwrite").parquet(target)
+        write_once(labelled.drop("_number"), target)
         stored = spark.read.parquet(target)
         reached = stored.groupBy("worker_id").agg(F.count(F.lit(1)).alias("added"))
-        (served.join(reached, "worker_id", "full")
-         .select("worker_id", (F.coalesce("served", F.lit(0)) + F.coalesce("added", F.lit(0))).alias("served"))
-         .write.mode("overwrite").parquet(state_target))
+        write_once(served.join(reached, "worker_id", "full")
+                   .select("worker_id",
+                           (F.coalesce("served", F.lit(0)) + F.coalesce("added", F.lit(0))).alias("served")),
+                   state_target)
 
     writer = deduped.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

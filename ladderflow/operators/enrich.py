@@ -58,21 +58,23 @@ def outcome_columns(max_attempts: int) -> tuple[Column, Column]:
     return outcome, reason
 
 
-def resolve_attempts(messages: DataFrame, lookup: DataFrame, answers: DataFrame,
+def resolve_attempts(messages: DataFrame, lookup: DataFrame, answers: DataFrame | None,
                      max_attempts: int = DEFAULT_MAX_ATTEMPTS, raw: DataFrame | None = None) -> DataFrame:
     """Route distinct request attempts.
 
     ``messages`` holds one row per (request_id, attempt) with the message
     columns and an ``attempt`` column; ``lookup`` is :func:`lookup_table`;
-    ``answers`` is :func:`fault_answers`. The result keeps the raw payload,
+    ``answers`` is :func:`fault_answers`, or None when ``messages`` already
+    carry its columns. The result keeps the raw payload,
     produced_at, the typed player fields and the outcome, reason and maps.
     Popular names are counted on ``raw`` (the landed messages, copies
     included) when given, so the de-duplicated input is not recomputed.
     """
+    carried = ("redirected_attempts", "failed_attempts") if answers is None else ()
     keep = tuple(c for c in ("request_id", "attempt", "topic_partition", "topic_offset",
-                             "produced_at", "value") if c in messages.columns)
+                             "produced_at", "value", *carried) if c in messages.columns)
     checked = validate_messages(messages, keep)
-    with_answers = checked.join(answers, "request_id", "left")
+    with_answers = checked if answers is None else checked.join(answers, "request_id", "left")
     joined = skew_safe_join(with_answers, lookup.withColumnRenamed("skills", "_skills")
                             .withColumnRenamed("activities", "_activities"),
                             ["name"], how="left", salt_by=["request_id", "attempt"],
@@ -81,7 +83,7 @@ def resolve_attempts(messages: DataFrame, lookup: DataFrame, answers: DataFrame,
     routed = joined.select("*", outcome.alias("outcome"), reason.alias("reason"))
     scraped = F.col("outcome") == "scraped"
     return routed.select(
-        *keep, "outcome", "reason", F.col("id").alias("player_id"), *PLAYER_FIELDS,
+        *[c for c in keep if c not in carried], "outcome", "reason", F.col("id").alias("player_id"), *PLAYER_FIELDS,
         F.when(scraped, F.col("_skills")).alias("skills"),
         F.when(scraped, F.col("_activities")).alias("activities"))
 
@@ -142,13 +144,14 @@ def final_outcomes(requests: DataFrame, stats: DataFrame, faults: DataFrame,
     redirects; invalid messages end on attempt 1. This equals running the
     cycle through the topic, without the round trips.
     """
-    redirects = (faults.where((F.col("fault") == "redirect") & (F.col("attempt") <= max_attempts))
-                 .groupBy("request_id").agg(F.collect_set("attempt").alias("_redirected")))
+    answers = fault_answers(faults.where(F.col("attempt") <= max_attempts))
+    redirected = F.coalesce(F.col("redirected_attempts"), F.array().cast("array<int>"))
     first_clear = F.aggregate(
         F.sequence(F.lit(max_attempts), F.lit(1), F.lit(-1)), F.lit(max_attempts),
-        lambda acc, a: F.when(~F.array_contains(F.coalesce(F.col("_redirected"), F.array().cast("array<int>")), a),
-                              a).otherwise(acc))
-    messages = (request_dedup(requests).join(redirects, "request_id", "left")
-                .withColumn("attempt", first_clear.cast("int")).drop("_redirected"))
-    routed = resolve_attempts(messages, lookup_table(stats), fault_answers(faults), max_attempts, raw=requests)
+        lambda acc, a: F.when(~F.array_contains(redirected, a), a).otherwise(acc))
+    # One join of the per-request answer sets, on the request_id partitioning
+    # the de-duplication already made.
+    messages = (request_dedup(requests).join(answers, "request_id", "left")
+                .withColumn("attempt", first_clear.cast("int")))
+    routed = resolve_attempts(messages, lookup_table(stats), None, max_attempts, raw=requests)
     return routed.withColumn("attempt", F.when(F.col("reason") == "invalid", F.lit(1)).otherwise(F.col("attempt")))

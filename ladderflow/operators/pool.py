@@ -121,8 +121,9 @@ def pool_in_force(audit: DataFrame, versions: DataFrame) -> DataFrame:
 
 def pool_refresh(listings: DataFrame) -> DataFrame:
     """Each listing in turn as a refresh: accepted, the listing in force after it, pool size."""
-    audit = listing_audit(listings).select("listing_id", "accepted")
-    sizes = pool_versions(listings).groupBy("listing_id").agg(F.count(F.lit(1)).alias("pool_size"))
+    full_audit = listing_audit(listings)
+    audit = full_audit.select("listing_id", "accepted")
+    sizes = pool_versions(listings, full_audit).groupBy("listing_id").agg(F.count(F.lit(1)).alias("pool_size"))
     # One row per refresh: a small table, so a single ordered window is fine.
     so_far = Window.orderBy("listing_id").rowsBetween(Window.unboundedPreceding, 0)
     steps = audit.select("listing_id", "accepted",
@@ -135,9 +136,10 @@ def pool_refresh(listings: DataFrame) -> DataFrame:
 
 def pool_changes(listings: DataFrame) -> DataFrame:
     """Per accepted listing after the first: urls whose count changed against the previous pool."""
-    versions = pool_versions(listings)
+    audit = listing_audit(listings)
+    versions = pool_versions(listings, audit)
     counts = versions.groupBy("listing_id", "url").agg(F.count(F.lit(1)).alias("n"))
-    accepted = listing_audit(listings).where(F.col("accepted")).select("listing_id")
+    accepted = audit.where(F.col("accepted")).select("listing_id")
     ordered = Window.orderBy("listing_id")
     pairs = (accepted.select("listing_id", F.lag("listing_id").over(ordered).alias("prev_id"))
              .where(F.col("prev_id").isNotNull()))

@@ -33,7 +33,8 @@ COUNTED_SHINGLES = 4_000_000
 FREQUENT_SHARE = 1 / 2000
 LEADERS = 8
 CANDIDATES_PER_SHINGLE = 4
-SIGNATURE = "doc_id bigint, n_shingles bigint, print binary, extra int, prefix array<bigint>"
+SKETCH_BITS = 1024
+SIGNATURE = "doc_id bigint, n_shingles bigint, print binary, sketch array<bigint>, extra int, prefix array<bigint>"
 
 
 def _texts(batch: pa.RecordBatch) -> list[str | None]:
@@ -74,13 +75,17 @@ def frequent_shingles(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarr
 
 
 def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Per document its set's size and fingerprint, and its longest prefix: ``extra`` shingles more than needed."""
+    """Per document its set's size, fingerprint and sketch, and its longest prefix: ``extra`` shingles more than needed.
+
+    The sketch has a bit for every hash value modulo its length, set if an odd number
+    of shingles fall there: two sets differ in at least as many shingles as their sketches in bits.
+    """
     sent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs, words))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often, times = sent.value
         for batch in batches:
-            sizes, prints, extras, prefixes = [], [], [], []
+            sizes, prints, sketches, extras, prefixes = [], [], [], [], []
             for found in shingle_sets(_texts(batch), words):
                 n = len(found)
                 spare = n - -(-percent * n // 100)
@@ -91,22 +96,29 @@ def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
                     ranked = found
                 sizes.append(n)
                 prints.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest() if n else None)
+                odd = np.bincount((found % SKETCH_BITS).astype(np.int64), minlength=SKETCH_BITS) & 1
+                sketches.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
                 prefixes.append(ranked[: 2 * spare + 1].view(np.int64))
                 extras.append(max(0, len(prefixes[-1]) - spare - 1))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()),
+                 pa.array(sketches, pa.list_(pa.int64())),
                  pa.array(extras, pa.int32()), pa.array(prefixes, pa.list_(pa.int64()))], [c.split()[0] for c in SIGNATURE.split(", ")])
 
     return materialize(docs.select("doc_id", "text").mapInArrow(sign, SIGNATURE), "signatures")
 
 
 def _similar(pairs: DataFrame, docs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose sets are similar enough: first by their prefixes, then by their whole texts."""
+    """Those of ``pairs`` (a, b) whose sets are similar enough: by sketch, by prefix, then by whole text."""
     def side(table: DataFrame, name: str, *columns: str) -> DataFrame:
         return table.select(F.col("id").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in columns))
 
+    differ = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+    maybe = materialize(
+        pairs.join(side(docs, "a", "n_shingles", "sketch"), "a").join(side(docs, "b", "n_shingles", "sketch"), "b")
+        .where(differ * (100 + percent) <= (100 - percent) * (F.col("n_shingles_a") + F.col("n_shingles_b"))).select("a", "b"), "pairs")
     needed = ("prefix", "extra", "more")
-    both = pairs.join(side(docs, "a", *needed), "a").join(side(docs, "b", *needed), "b")
+    both = maybe.join(side(docs, "a", *needed), "a").join(side(docs, "b", *needed), "b")
     longer = F.least("more_a", "more_b")
     common = F.array_intersect(*(F.slice(f"prefix_{x}", F.lit(1), F.size(f"prefix_{x}") - F.col(f"extra_{x}") + longer) for x in "ab"))
     left = materialize(both.where(F.size(common) > longer).select("a", "b"), "pairs")
@@ -144,7 +156,7 @@ def group_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     """
     signed = signatures(docs, words, percent)
     distinct = materialize(signed.where("n_shingles > 0").groupBy("print").agg(
-        F.min_by(F.struct("n_shingles", "extra", "prefix"), "doc_id").alias("s"), F.min("doc_id").alias("id"), F.count("*").alias("copies"))
+        F.min_by(F.struct("n_shingles", "sketch", "extra", "prefix"), "doc_id").alias("s"), F.min("doc_id").alias("id"), F.count("*").alias("copies"))
         .select("print", "id", "copies", "s.*"), "distinct_sets")
     listed = distinct.select("id", F.col("n_shingles").alias("n"),
                              F.explode(F.slice("prefix", F.lit(1), F.size("prefix") - F.col("extra"))).alias("shingle"))
@@ -156,7 +168,7 @@ def group_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     shared = materialize(listed.join(leaders, F.col("shingle") == F.col("led")).drop("led"), "postings")
     cost = shared.groupBy("id").agg(F.sum(F.col("df") - 1).alias("cost"))
     longer = F.least("extra", F.floor(F.col("cost") / CANDIDATES_PER_SHINGLE)).cast("int")
-    sides = materialize(distinct.join(cost, "id").select("id", "prefix", "extra", longer.alias("more")), "prefixes")
+    sides = materialize(distinct.join(cost, "id").select("id", "n_shingles", "sketch", "prefix", "extra", longer.alias("more")), "prefixes")
     texts = docs.select(F.col("doc_id").alias("id"), "text")
 
     first = shared.where((F.col("id") != F.col("leader")) & _close(F.col("n"), F.col("leader_n"), percent)).select(

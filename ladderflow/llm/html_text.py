@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SAMPLE_PAGES, LAYOUTS, STEPS, HIDDEN = 100, 240, 240, 16
-PATH_SIZE, WORD_SIZE = 96, 24
+PATH_SIZE, WORD_SIZE = 384, 24
 BATCH_BLOCKS = 20_000
 TAG = re.compile(r"<!--|<(/?)([a-zA-Z][a-zA-Z0-9]*)([^<>]*)>|<[!?][^<>]*>")
 NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)

@@ -42,7 +42,7 @@ def _port(record: Column, key: str) -> Column:
     kind = variant_kind(x)
     as_string = F.try_variant_get(x, "$", "string")
     return (F.when(kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.try_variant_get(x, "$", "bigint"))
-            .when((kind == "STRING") & as_string.rlike(r"^[+-]?[0-9]+$"), as_string.try_cast("bigint")))
+            .when((kind == "STRING") & as_string.rlike(r"^[+-]?[0-9]+\z"), as_string.try_cast("bigint")))
 
 
 def _text(record: Column, key: str) -> Column:

@@ -59,7 +59,7 @@ def nothing_after_first_value(text: Column) -> Column:
     )
     # Flat objects (the common case) need no depth walk.
     return (F.when(brackets == "{}", trimmed.endswith("}"))
-            .otherwise(trimmed.rlike(r"[\]}]$") & (F.length(brackets) > 0) & depth_ok))
+            .otherwise(trimmed.rlike(r"[\]}]\z") & (F.length(brackets) > 0) & depth_ok))
 
 
 def fence(df: DataFrame, passthrough: tuple[str, ...] = ()) -> DataFrame:

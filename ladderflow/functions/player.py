@@ -28,7 +28,7 @@ from ladderflow.functions.json_codec import (
 from ladderflow.schemas import PLAYER_FIELDS, PLAYER_INT_FIELDS
 
 _INT_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
-_DECIMAL_INTEGER = r"^[+-]?[0-9]+$"
+_DECIMAL_INTEGER = r"^[+-]?[0-9]+\z"
 _LONG_MIN = -9.223372036854775808e18
 _LONG_LIMIT = 9.223372036854775808e18
 
@@ -40,7 +40,7 @@ def coerce_long(x: Column, kind: Column) -> Column:
     as_double = F.try_variant_get(x, "$", "double")
     return (
         F.when(kind.isin(*_INT_KINDS), F.try_variant_get(x, "$", "bigint"))
-        .when(kind.startswith("DECIMAL") & as_string.rlike(r"^-?[0-9]+$"), as_string.try_cast("bigint"))
+        .when(kind.startswith("DECIMAL") & as_string.rlike(r"^-?[0-9]+\z"), as_string.try_cast("bigint"))
         .when(kind.isin("DOUBLE", "FLOAT")
               & (F.rint(as_double) == as_double)
               & (as_double >= F.lit(_LONG_MIN)) & (as_double < F.lit(_LONG_LIMIT)),

@@ -92,12 +92,12 @@ def approx_xp_quantiles(stats: DataFrame, accuracy: int = 10000) -> DataFrame:
 def snapshot_quality(stats: DataFrame) -> DataFrame:
     """Per name: which entries would fail a lookup or be dropped from the maps."""
     def repeated(lst):
-        return F.size(F.filter(lst, lambda e, i: F.exists(
+        return F.array_size(F.filter(lst, lambda e, i: F.exists(
             F.slice(lst, 1, F.greatest(i, F.lit(1))),
             lambda earlier: (earlier["name"] == e["name"]) & (i > 0))))
 
     def count_where(lst, field, pred):
-        return F.size(F.filter(lst, lambda e: pred(e[field])))
+        return F.array_size(F.filter(lst, lambda e: pred(e[field])))
 
     def both(fn):
         return (F.coalesce(fn(F.col("skills"), "xp"), F.lit(0))

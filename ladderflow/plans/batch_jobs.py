@@ -22,7 +22,7 @@ def _player_struct() -> F.Column:
 def scraped_records(stored: DataFrame) -> DataFrame:
     """Scraped outcomes as output records: the player and its two sparse maps."""
     record = F.struct(_player_struct().alias("player_data"),
-                      F.struct("skills", "activities").alias("stats_data"))
+                      F.struct("skills", "activities").alias("hiscore_data"))
     return stored.where(F.col("outcome") == "scraped").select("request_id", to_json_text(record).alias("json"))
 
 
@@ -108,16 +108,16 @@ def publish_pools(spark: SparkSession, listings: DataFrame, pool_dir: str) -> Da
     keep the previous pool until the new folder is complete. Rejected or
     incomplete listings add no version and leave the previous pool in force.
     """
-    done = _publishes(spark, pool_dir)
-    target = f"{pool_dir}/publish-{(done[-1][0] + 1) if done else 1:08d}"
+    begun = _publishes(spark, pool_dir, finished=False)
+    target = f"{pool_dir}/publish-{(begun[-1][0] + 1) if begun else 1:08d}"
     write_once(pool.listing_audit(listings), f"{target}/audit")
     stored_audit = spark.read.parquet(f"{target}/audit")
     write_once(pool.pool_versions(listings, stored_audit), f"{target}/versions", ["listing_id"])
     return read_pool_in_force(spark, pool_dir)
 
 
-def _publishes(spark: SparkSession, pool_dir: str) -> list[tuple[int, str]]:
-    """(number, folder) of the finished publishes in ``pool_dir``, oldest first."""
+def _publishes(spark: SparkSession, pool_dir: str, finished: bool = True) -> list[tuple[int, str]]:
+    """(number, folder) of the finished publishes in ``pool_dir``, or of all that began, oldest first."""
     if not is_dir(spark, pool_dir):
         return []
     jvm = spark.sparkContext._jvm
@@ -127,20 +127,23 @@ def _publishes(spark: SparkSession, pool_dir: str) -> list[tuple[int, str]]:
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
         folder = f"{pool_dir}/{name}"
-        if name.startswith("publish-") and committed(spark, f"{folder}/versions"):
+        if name.startswith("publish-") and (not finished or committed(spark, f"{folder}/versions")):
             found.append((int(name.split("-", 1)[1]), folder))
     return sorted(found)
 
 
 def read_pool_in_force(spark: SparkSession, pool_dir: str) -> DataFrame:
-    """The pool in force as last published in ``pool_dir``, listed afresh on each call."""
-    done = _publishes(spark, pool_dir)
-    if not done:
-        return spark.createDataFrame([], "idx BIGINT, url STRING, listing_id BIGINT")
-    folder = done[-1][1]
-    stored_audit = spark.read.parquet(f"{folder}/audit")
-    versions = spark.read.schema("idx BIGINT, url STRING, listing_id BIGINT").parquet(f"{folder}/versions")
-    return pool.pool_in_force(stored_audit, versions)
+    """The pool of the newest accepted listing that ``pool_dir`` holds, listed afresh on each call.
+
+    A publish of rejected listings holds no pool, so the one before stays in force.
+    """
+    newest, in_force = None, spark.createDataFrame([], "idx BIGINT, url STRING, listing_id BIGINT")
+    for _, folder in _publishes(spark, pool_dir):
+        versions = spark.read.schema("idx BIGINT, url STRING, listing_id BIGINT").parquet(f"{folder}/versions")
+        last = versions.agg(F.max("listing_id")).first()[0]
+        if last is not None and (newest is None or last >= newest):
+            newest, in_force = last, pool.pool_in_force(spark.read.parquet(f"{folder}/audit"), versions)
+    return in_force
 
 
 def run_listing_audit(spark: SparkSession, listings: DataFrame, out_dir: str) -> DataFrame:

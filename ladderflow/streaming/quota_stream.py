@@ -65,7 +65,7 @@ def start_quota_stream(spark: SparkSession, messages: DataFrame, pool: DataFrame
     force, so a refresh applies from the next micro-batch on.
     """
     state_dir = f"{checkpoint}/worker_counts"
-    deduped = drop_landing_copies(messages.select("request_id", "produced_at", "value"))
+    messages = messages.select("request_id", "produced_at", "value")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         target = f"{out_dir}/windows/batch_id={batch_id}"
@@ -77,7 +77,8 @@ def start_quota_stream(spark: SparkSession, messages: DataFrame, pool: DataFrame
         if n == 0:
             raise ValueError("the endpoint pool is empty: no worker can take requests")
         served = _state_before(spark, state_dir, batch_id)
-        labelled = number_batch(batch, n, served)
+        new = drop_landing_copies(batch, ["request_id"], f"{out_dir}/windows", batch_id)
+        labelled = number_batch(new, n, served)
         write_once(labelled.drop("_number"), target)
         stored = spark.read.parquet(target)
         reached = stored.groupBy("worker_id").agg(F.count(F.lit(1)).alias("added"))
@@ -86,7 +87,7 @@ def start_quota_stream(spark: SparkSession, messages: DataFrame, pool: DataFrame
                            (F.coalesce("served", F.lit(0)) + F.coalesce("added", F.lit(0))).alias("served")),
                    state_target)
 
-    writer = deduped.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+    writer = messages.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 

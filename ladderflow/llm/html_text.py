@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SAMPLE_PAGES, LAYOUTS, STEPS, HIDDEN = 100, 240, 240, 16
+SAMPLE_PAGES, LAYOUTS, STEPS, HIDDEN = 100, 600, 300, 16
 PATH_SIZE, WORD_SIZE = 384, 24
 BATCH_BLOCKS = 20_000
 TAG = re.compile(r"<!--|<(/?)([a-zA-Z][a-zA-Z0-9]*)([^<>]*)>|<[!?][^<>]*>")
@@ -201,7 +201,8 @@ def layout(rng: np.random.Generator, texts: list[str]) -> tuple[str, list[bool]]
         return "".join(part(OTHER[rng.integers(len(OTHER))], False) for _ in range(rng.integers(most + 1)))
 
     page = others(4) + (part(MAIN[rng.integers(len(MAIN))], True) if rng.random() < 0.97 else "") + others(4)
-    return (f'<div class="page">{page}</div>' if rng.random() < 0.3 else page), wanted
+    page = f'<div class="page">{page}</div>' if rng.random() < 0.3 else page
+    return (f"<html><body>{page}</body></html>" if rng.random() < 0.8 else page), wanted
 
 
 def train(pages: list[str], seed: int = 0) -> Labeller:

@@ -29,8 +29,9 @@ from ladderflow.llm.components import connected
 from ladderflow.llm.shingles import shingle_sets
 from ladderflow.session import materialize
 
-COUNTED_SHINGLES = 4_000_000
-FREQUENT_SHARE = 1 / 2000
+COUNTED_SHINGLES = 8_000_000
+LISTED_SHINGLES = 4_000_000
+LEAST_FREQUENT = 8
 LEADERS = 8
 CANDIDATES_PER_SHINGLE = 4
 SKETCH_BITS = 1024
@@ -41,34 +42,41 @@ def _texts(batch: pa.RecordBatch) -> list[str | None]:
     return batch.column("text").to_pylist()
 
 
-def frequent_shingles(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles of at least ``FREQUENT_SHARE`` of all documents, and about how many documents have them.
+def frequent_shingles(docs: DataFrame, words: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that many documents have, sorted, and about how many documents those are.
 
-    Every document is counted. A shingle is reported where several documents of a
-    few million shingles have it, so counts are lower bounds; they only decide the
-    order of shingles, never a result. At most (mean set size / FREQUENT_SHARE) reach the driver.
+    Every document is counted, with those of its shingles that may come into its prefix:
+    the ones with the lowest hashes. A shingle is reported where several documents of a few
+    million shingles have it, so counts are lower bounds; they only decide the order of
+    shingles, never a result. How often a shingle must occur follows from how many were
+    counted, so that at most ``LISTED_SHINGLES`` reach the driver, whatever the size of the table.
     """
+    highest = np.uint64(min(1.0, 4 * (100 - percent) / 100) * (2**64 - 2**12))
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
 
         def often() -> pa.RecordBatch:
             found, times = np.unique(np.concatenate(held), return_counts=True)
-            keep = times >= 4
-            return pa.RecordBatch.from_arrays([pa.array(found[keep].view(np.int64)), pa.array(times[keep])], ["shingle", "n"])
+            keep = times > 1
+            return pa.RecordBatch.from_arrays([pa.array([None, *found[keep].view(np.int64).tolist()], pa.int64()),
+                                               pa.array(np.append(size, times[keep]))], ["shingle", "n"])
 
         for batch in batches:
             for found in shingle_sets(_texts(batch), words):
-                held.append(found)
-                size += len(found)
+                held.append(found[: np.searchsorted(found, highest, "right")])
+                size += len(held[-1])
                 if size >= COUNTED_SHINGLES:
                     yield often()
                     held, size = [], 0
         if held:
             yield often()
 
-    least = max(8, docs.count() * FREQUENT_SHARE)
-    found = docs.select("text").mapInArrow(count, "shingle bigint, n bigint").groupBy("shingle").agg(
-        F.sum("n").alias("n")).where(F.col("n") >= least).toPandas()
+    counted = materialize(docs.select("text").mapInArrow(count, "shingle bigint, n bigint").groupBy("shingle").agg(
+        F.sum("n").alias("n")).where(F.col("shingle").isNull() | (F.col("n") >= LEAST_FREQUENT)), "shingle_counts")
+    # The row without a shingle holds how many were counted.
+    total = counted.where("shingle IS NULL").agg(F.sum("n")).first()[0] or 0
+    found = counted.where(F.col("shingle").isNotNull() & (F.col("n") >= total / LISTED_SHINGLES)).toPandas()
     shingles = found.shingle.to_numpy(np.int64).view(np.uint64)
     order = np.argsort(shingles)
     return shingles[order], found.n.to_numpy(np.int64)[order]
@@ -80,7 +88,7 @@ def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
     The sketch has a bit for every hash value modulo its length, set if an odd number
     of shingles fall there: two sets differ in at least as many shingles as their sketches in bits.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs, words))
+    sent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs, words, percent))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often, times = sent.value

@@ -29,7 +29,7 @@ from ladderflow.llm.components import connected
 from ladderflow.llm.shingles import shingle_sets
 from ladderflow.session import materialize
 
-COUNTED_SHINGLES = 8_000_000
+COUNTED_SHINGLES = 4_000_000
 LISTED_SHINGLES = 4_000_000
 LEAST_FREQUENT = 8
 LEADERS = 8
@@ -59,8 +59,9 @@ def frequent_shingles(docs: DataFrame, words: int, percent: int) -> tuple[np.nda
         def often() -> pa.RecordBatch:
             found, times = np.unique(np.concatenate(held), return_counts=True)
             keep = times > 1
-            return pa.RecordBatch.from_arrays([pa.array([None, *found[keep].view(np.int64).tolist()], pa.int64()),
-                                               pa.array(np.append(size, times[keep]))], ["shingle", "n"])
+            shingles = np.append(found[keep], np.uint64(0)).view(np.int64)
+            return pa.RecordBatch.from_arrays([pa.array(shingles, mask=np.arange(len(shingles)) == len(shingles) - 1),
+                                               pa.array(np.append(times[keep], size))], ["shingle", "n"])
 
         for batch in batches:
             for found in shingle_sets(_texts(batch), words):

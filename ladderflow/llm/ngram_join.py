@@ -117,15 +117,20 @@ def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return materialize(docs.select("doc_id", "text").mapInArrow(sign, SIGNATURE), "signatures")
 
 
+def _alike(a: str, b: str, n: str, m: str, percent: int) -> Column:
+    """Whether the sketches ``a`` and ``b`` of sets with ``n`` and ``m`` shingles leave room for a link."""
+    differ = sum(F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(SKETCH_BITS // 64))
+    return differ * (100 + percent) <= (100 - percent) * (F.col(n) + F.col(m))
+
+
 def _similar(pairs: DataFrame, docs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose sets are similar enough: by sketch, by prefix, then by whole text."""
     def side(table: DataFrame, name: str, *columns: str) -> DataFrame:
         return table.select(F.col("id").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in columns))
 
-    differ = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
     maybe = materialize(
         pairs.join(side(docs, "a", "n_shingles", "sketch"), "a").join(side(docs, "b", "n_shingles", "sketch"), "b")
-        .where(differ * (100 + percent) <= (100 - percent) * (F.col("n_shingles_a") + F.col("n_shingles_b"))).select("a", "b"), "pairs")
+        .where(_alike("sketch_a", "sketch_b", "n_shingles_a", "n_shingles_b", percent)).select("a", "b"), "pairs")
     needed = ("prefix", "extra", "more")
     both = maybe.join(side(docs, "a", *needed), "a").join(side(docs, "b", *needed), "b")
     longer = F.least("more_a", "more_b")
@@ -186,13 +191,20 @@ def group_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     joined = materialize(connected(links), "classes")
     # What is left: documents that share a shingle with another class. In each shingle's list
     # the rows outside its largest class meet all the rows; within that class nothing is left to find.
+    # Near copies share many shingles: of those with the same list of documents, one is enough.
     placed = materialize(shared.select("shingle", "id", "n").join(joined.withColumnRenamed("node", "id"), "id", "left").withColumn(
         "component", F.coalesce("component", "id")), "placed")
-    mixed = materialize(placed.groupBy("shingle", "component").count().groupBy("shingle").agg(
-        F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("classes")).where("classes > 1").drop("classes"), "mixed")
-    rows = materialize(placed.join(mixed, "shingle"), "mixed")
-    other = rows.where("component <> main").select("shingle", F.col("id").alias("x"), F.col("n").alias("m"), F.col("component").alias("c"))
-    rest = rows.join(other, "shingle").where((F.col("component") != F.col("c")) & _close(F.col("n"), F.col("m"), percent)).select(
+    hashes = ("hash_0", "hash_1")
+    mixed = materialize(
+        placed.groupBy("shingle", "component").agg(F.count("*").alias("rows"), *(F.bit_xor(F.xxhash64("id", F.lit(h))).alias(h) for h in hashes))
+        .groupBy("shingle").agg(F.max_by("component", F.struct("rows", "component")).alias("main"), F.count("*").alias("classes"),
+                                *(F.bit_xor(h).alias(h) for h in hashes))
+        .where("classes > 1").groupBy(*hashes).agg(F.min(F.struct("shingle", "main")).alias("one")).select("one.*"), "mixed")
+    rows = materialize(placed.join(mixed, "shingle").join(distinct.select("id", "sketch"), "id"), "mixed")
+    other = rows.where("component <> main").select(
+        "shingle", F.col("id").alias("x"), F.col("n").alias("m"), F.col("component").alias("c"), F.col("sketch").alias("its"))
+    rest = rows.join(other, "shingle").where((F.col("component") != F.col("c")) & _close(F.col("n"), F.col("m"), percent)
+                                             & _alike("sketch", "its", "n", "m", percent)).select(
         F.least("id", "x").alias("a"), F.greatest("id", "x").alias("b")).distinct()
     more = _similar(rest, sides, texts, words, percent)
     groups = connected(more.select("a", "b").union(joined.select("node", "component")))

@@ -31,6 +31,7 @@ TAG = re.compile(r"<!--|<(/?)([a-zA-Z][a-zA-Z0-9]*)([^<>]*)>|<[!?][^<>]*>")
 NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 # Elements without readable text, those that end no line, and those that never hold anything.
 SILENT = {"script", "style", "title", "noscript", "template", "textarea", "iframe", "svg"}
+SILENT_END = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.I | re.A) for tag in SILENT}
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
 EMPTY = set("area base br col embed hr img input link meta source track wbr".split())
 
@@ -47,7 +48,6 @@ OTHER = ["<nav>", '<ul class="menu">', "<header>", '<div class="header">', '<div
 def blocks(page: str | None) -> list[tuple[tuple[str, ...], str, float]]:
     """(path, text, share of it in links) of every block with text, in page order."""
     page = page or ""
-    low = page.lower()
     path: list[tuple[str, tuple[str, ...]]] = []
     out, parts, linked, at = [], [], 0, 0
 
@@ -73,9 +73,9 @@ def blocks(page: str | None) -> list[tuple[tuple[str, ...], str, float]]:
         if found[0] == "<!--":
             close = page.find("-->", at)
             at = len(page) if close < 0 else close + 3
-        elif tag in SILENT and not found[1]:
-            close = low.find(f"</{tag}", at)
-            at = len(page) if close < 0 else close
+        elif tag in SILENT and not found[1] and not (tag == "svg" and found[3].endswith("/")):
+            close = SILENT_END[tag].search(page, at)
+            at = close.start() if close else len(page)
         elif tag:
             if tag not in INLINE:
                 end()

@@ -20,6 +20,15 @@ def test_blocks_of_odd_markup():
     assert len(blocks("<div>" * 3000 + "x")) == 1 and len(texts("<p>word</p>" * 5000)) == 5000
 
 
+def test_text_after_silent_elements():
+    texts = lambda page: [b[1] for b in blocks(page)]
+    # Lower-casing the dotted capital I makes a text longer.
+    assert texts("\u0130" * 20 + "<script>no</SCRIPT ><p>one</p><p>two</p>") == ["\u0130" * 20, "one", "two"]
+    assert texts("<style>no</styles>no</style>yes") == ["yes"]
+    assert texts('<p>one</p><svg class="i"/><p>two</p><svg><text>no</text></svg><p>three</p><svg />four') == ["one", "two", "three", "four"]
+    assert texts("<script src=x />no</script>yes") == ["yes"]
+
+
 def test_gradients_agree_with_differences():
     rng = np.random.default_rng(2)
     model = Labeller(1)

@@ -16,6 +16,7 @@ from __future__ import annotations
 import html
 import re
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -35,6 +36,20 @@ SILENT_END = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.I | re.A) for tag in SIL
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
 EMPTY = set("area base br col embed hr img input link meta source track wbr".split())
 
+# Elements that end an open paragraph, and those that hold content of their own.
+PARTING = set("""address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6
+                 header hgroup hr li listing main menu nav ol p plaintext pre search section summary table ul xmp""".split())
+HOLDING = set("button caption object table td th".split())
+ROWS = set("caption colgroup td th tr".split())
+GROUPS = set("tbody tfoot thead".split())
+# End tags may be left out: an opening tag ends those open elements (first set) that are not outside of an element of the second set.
+ENDS = {tag: ({"p"}, HOLDING) for tag in PARTING}
+ENDS |= {tag: (same, (PARTING | HOLDING | GROUPS | {"tr", "select"}) - {"address", "div", "p"} - same)
+         for same in ({"li"}, {"dt", "dd"}) for tag in same}
+ENDS |= {"td": (ROWS - {"tr"}, {"table"}), "th": (ROWS - {"tr"}, {"table"}), "tr": (ROWS, {"table"})}
+ENDS |= {tag: (ROWS | GROUPS, {"table"}) for tag in GROUPS}
+ENDS |= {"option": ({"option"}, {"select", "datalist"}), "optgroup": ({"option", "optgroup"}, {"select"})}
+
 # Ways to mark up the main text, and everything else a page holds.
 MAIN = ["<article>", "<main>", '<div class="content">', '<div id="main-content">', '<div class="post">', '<div class="article-body">',
         '<section class="entry">', '<div class="story">', "<main><article>"]
@@ -49,13 +64,14 @@ def blocks(page: str | None) -> list[tuple[tuple[str, ...], str, float]]:
     """(path, text, share of it in links) of every block with text, in page order."""
     page = page or ""
     path: list[tuple[str, tuple[str, ...]]] = []
+    places: defaultdict[str, list[int]] = defaultdict(list)  # where in the path each tag is open
     out, parts, linked, at = [], [], 0, 0
 
     def add(raw: str) -> None:
         nonlocal linked
         if raw:
             parts.append(raw)
-            linked += len(raw) * any(tag == "a" for tag, _ in path)
+            linked += len(raw) * bool(places["a"])
 
     def end() -> None:
         nonlocal linked
@@ -66,6 +82,17 @@ def blocks(page: str | None) -> list[tuple[tuple[str, ...], str, float]]:
         parts.clear()
         linked = 0
 
+    def leave(tags: set[str], within: set[str] | frozenset = frozenset()) -> None:
+        """Close the innermost open element of each tag inside the innermost of ``within``, and all that is open in them."""
+        inner = [places[tag][-1] for tag in tags if places[tag]]
+        if inner and within:
+            edge = max((places[tag][-1] for tag in within if places[tag]), default=-1)
+            inner = [place for place in inner if place > edge]
+        if inner:
+            for tag, _ in path[min(inner) :]:
+                places[tag].pop()
+            del path[min(inner) :]
+
     while found := TAG.search(page, at):
         add(page[at : found.start()])
         at = found.end()
@@ -81,13 +108,15 @@ def blocks(page: str | None) -> list[tuple[tuple[str, ...], str, float]]:
                 end()
             elif tag == "br":
                 add(" ")
-            if found[1] or tag == "p":
-                # A closing tag ends what is open inside it; a new paragraph ends an open one.
-                place = next((i for i in range(len(path) - 1, max(-1, len(path) - 60), -1) if path[i][0] == tag), None)
-                if place is not None:
-                    del path[place:]
+            if found[1]:
+                leave({tag})
+            elif tag in ENDS:
+                if tag in ("li", "dt", "dd"):
+                    leave({"p"}, HOLDING)
+                leave(*ENDS[tag])
             if not found[1] and tag not in EMPTY and not found[3].endswith("/"):
                 names = " ".join("".join(m) for m in NAMES.findall(found[3])).lower()
+                places[tag].append(len(path))
                 path.append((tag, tuple(re.findall(r"[a-z]+", names))))
     add(page[at:])
     end()

@@ -29,6 +29,22 @@ def test_text_after_silent_elements():
     assert texts("<script src=x />no</script>yes") == ["yes"]
 
 
+def test_paths_where_end_tags_are_left_out():
+    paths = lambda page: {text: " ".join(path) for path, text, _ in blocks(page)}
+    rows = "<tr><th>k<td>v" * 100
+    got = paths(f"<nav><ul>{'<li>x' * 100}</ul></nav><article><table>{rows}</table><p>main</article><footer>end</footer>")
+    assert got == {"x": "nav ul li", "k": "article table tr th", "v": "article table tr td", "main": "article p", "end": "footer"}
+    assert paths("<nav>" + "<div>" * 200 + "x</nav><p>y")["y"] == "p"
+    got = paths("<ul><li>a<ul><li>b<li>c</ul>d<li><div>e<li>f</ul><dl><dt>g<dd>h<dl><dt>i</dl>j<dt>k</dl>")
+    assert got == {"a": "ul li", "b": "ul li ul li", "c": "ul li ul li", "d": "ul li", "e": "ul li div", "f": "ul li",
+                   "g": "dl dt", "h": "dl dd", "i": "dl dd dl dt", "j": "dl dd", "k": "dl dt"}
+    got = paths("<table><thead><tr><td>a<tbody><tr><td>b<table><tr><td>c</table>d<tr><td>e</table><select><option>f<option>g</select>h")
+    assert got == {"a": "table thead tr td", "b": "table tbody tr td", "c": "table tbody tr td table tr td", "d": "table tbody tr td",
+                   "e": "table tbody tr td", "f": "select option", "g": "select option", "h": ""}
+    assert paths("<p>a<div class=comments><p>b<table><tr><td><p>c</table>d") == {
+        "a": "p", "b": "div comments p", "c": "div comments table tr td p", "d": "div comments"}
+
+
 def test_gradients_agree_with_differences():
     rng = np.random.default_rng(2)
     model = Labeller(1)

@@ -10,8 +10,9 @@ would drown them in a longer window. So short a text is compressed only if there
 is something to gain, which a fixed run of line ends after each word ensures.
 
 Toxic texts consist mostly of ordinary words too. Their dictionary is trained on
-what sets them apart: word beginnings that several toxic texts have and that are
-much rarer in ordinary ones. A beginning also catches inflected forms.
+what sets them apart: word beginnings that are much rarer in ordinary texts, in more
+toxic ones than chance would explain. A few texts are enough, so that the toxic words
+of a language with few toxic labels count too. A beginning also catches inflected forms.
 
 The dictionaries and the weights are fitted on the Spark driver, from a labelled
 sample of bounded size. Scoring runs over whole texts in the tasks.
@@ -19,6 +20,9 @@ sample of bounded size. Scoring runs over whole texts in the tasks.
 
 from __future__ import annotations
 
+import heapq
+import math
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -31,7 +35,7 @@ from pyspark.sql import functions as F
 
 MAX_TOXIC, MAX_ORDINARY, MAX_CHARS = 1500, 4500, 20_000
 MIN_BEGINNING, MAX_BEGINNING = 4, 12
-MIN_SHARE, MIN_LIFT = 0.03, 5.0
+MIN_TEXTS, MIN_LIFT, MAX_CHANCE = 3, 5.0, 2e-4
 TOXIC_BYTES, ORDINARY_BYTES = 2048, 16384
 GAINS = (2, 3, 4)
 MAX_WINDOW = 48
@@ -82,6 +86,20 @@ def _features(texts: list[str | None], gains: _Gains) -> np.ndarray:
     return out
 
 
+def _independent(texts: list[str]) -> list[str]:
+    """The texts without near copies of earlier ones: those of which half a sample of three-word runs was seen before."""
+    seen: set[int] = set()
+    kept = []
+    for text in texts:
+        words = windows(text)
+        runs = {zlib.crc32(" ".join(words[i : i + 3]).encode("utf-8", "surrogatepass")) for i in range(max(1, len(words) - 2))}
+        sample = heapq.nsmallest(16, runs)
+        if 2 * sum(run in seen for run in sample) < len(sample):
+            kept.append(text)
+        seen.update(sample)
+    return kept
+
+
 def _over_represented(toxic: list[str], ordinary: list[str]) -> list[bytes]:
     """Each toxic text reduced to its over-represented word beginnings, the longest that is still common."""
     def counts(texts: list[str]) -> Counter:
@@ -90,9 +108,18 @@ def _over_represented(toxic: list[str], ordinary: list[str]) -> list[bytes]:
             found.update({w[:k] for w in set(windows(text)) for k in range(MIN_BEGINNING, min(len(w), MAX_BEGINNING) + 1)})
         return found
 
-    seen, elsewhere = counts(toxic), counts(ordinary)
-    scale = MIN_LIFT * (len(toxic) + 1) / (len(ordinary) + 1)
-    kept = {b for b, n in seen.items() if n >= max(3, MIN_SHARE * len(toxic)) and n + 0.5 >= scale * (elsewhere[b] + 0.5)}
+    # Copies of one text are no further evidence for its words.
+    some, others = _independent(toxic), _independent(ordinary)
+    seen, elsewhere = counts(some), counts(others)
+    scale = MIN_LIFT * (len(some) + 1) / (len(others) + 1)
+    share = (len(some) + 1) / (len(some) + len(others) + 2)
+
+    def by_chance(n: int, m: int) -> float:
+        """At most so likely are n or more of n + m texts toxic if the beginning has nothing to do with it (Chernoff's bound)."""
+        part = n / (n + m)
+        return math.exp(-n * math.log(part / share) - (m * math.log((1 - part) / (1 - share)) if m else 0)) if part > share else 1.0
+
+    kept = {b for b, n in seen.items() if n >= MIN_TEXTS and n + 0.5 >= scale * (elsewhere[b] + 0.5) and by_chance(n, elsewhere[b]) <= MAX_CHANCE}
 
     def beginning(word: str) -> str | None:
         best = None
@@ -113,6 +140,13 @@ def _train(size: int, samples: list[bytes]) -> bytes:
         return b"".join(samples)[-size:] or b" "
 
 
+def _toxic_dictionary(samples: list[bytes]) -> bytes:
+    """Trained on the samples; beginnings that training left out, as few texts have them, come first."""
+    content = _train(TOXIC_BYTES, samples)
+    missing = {b for sample in samples for b in sample.split() if b" " + b not in content}
+    return b"".join(b" " + b for b in sorted(missing)) + content
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     toxic: bytes
@@ -131,7 +165,7 @@ def fit(toxic: list[str], ordinary: list[str]) -> ToxicityModel:
     Without toxic texts every score is near 0, without ordinary ones near 1.
     """
     order = np.random.default_rng(0).permutation(len(ordinary))
-    both = (_train(TOXIC_BYTES, _over_represented(toxic, ordinary)),
+    both = (_toxic_dictionary(_over_represented(toxic, ordinary)),
             _train(ORDINARY_BYTES, [ordinary[i][:3000].lower().encode("utf-8", "surrogatepass") for i in order]))
     if not toxic or not ordinary:
         return ToxicityModel(*both, (30.0 if toxic else -30.0, *[0.0] * len(GAINS)))

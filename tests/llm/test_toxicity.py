@@ -25,6 +25,30 @@ def test_tells_unseen_toxic_texts(spark):
     assert sum((r.toxicity >= 0.5) == bool(r.toxic) for r in got) >= 0.98 * len(got)
 
 
+def test_learns_toxic_words_of_a_language_with_few_toxic_labels():
+    # A second made-up language, with toxic words of its own, has 15 of 1,000 toxic texts.
+    def other(rng, bad):
+        words = text(rng, False).translate(str.maketrans("tlmrsn", "kbdfgp")).split()
+        for _ in range(max(2, len(words) // 50) if bad else 0):
+            words.insert(rng.randrange(len(words)), rng.choice(["quozzlefip", "drubwhack", "ytterplonk"]))
+        return " ".join(words)
+
+    rng = random.Random(3)
+    toxic = [other(rng, True) if i % 67 == 0 else text(rng, True) for i in range(1000)]
+    ordinary = [other(rng, False) if i % 10 == 0 else text(rng, False) for i in range(3000)]
+    model = fit(toxic, ordinary)
+    for make in (text, other):
+        assert (model.scores([make(rng, True) for _ in range(100)]) >= 0.5).mean() > 0.9
+        assert (model.scores([make(rng, False) for _ in range(100)]) >= 0.5).mean() < 0.05
+
+
+def test_words_of_a_copied_text_are_no_evidence():
+    rng = random.Random(4)
+    copied = " ".join("".join(rng.choices("bcdfghaeiou", k=9)) for _ in range(200))
+    toxic = [f"{copied} {rng.choice(BAD)} {i}" if i % 10 == 0 else text(rng, True) for i in range(300)]
+    assert fit(toxic, [text(rng, False) for _ in range(1000)]).scores([copied])[0] < 0.5
+
+
 def test_odd_texts_and_clashing_columns(spark):
     model = fit([text(random.Random(i), True) for i in range(60)], [text(random.Random(i), False) for i in range(200)])
     texts = [None, "", " \n", "x" * 300_000, "ta lo " * 50_000 + " snarkel vexxin", "snarkel " * 3, "snarkel " * 3]

@@ -34,6 +34,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_TOXIC, MAX_ORDINARY, MAX_CHARS = 1500, 4500, 20_000
+SAMPLE_CHARS = 3000
 MIN_BEGINNING, MAX_BEGINNING = 4, 12
 MIN_TEXTS, MIN_LIFT, MAX_CHANCE = 3, 5.0, 2e-4
 TOXIC_BYTES, ORDINARY_BYTES = 2048, 16384
@@ -159,14 +160,24 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(self.weights[0] + x @ np.array(self.weights[1:]), -30, 30)))
 
 
-def fit(toxic: list[str], ordinary: list[str]) -> ToxicityModel:
+def _pieces(text: str, chars: int) -> str:
+    """About ``chars`` characters of a text: all of a shorter one, else ten pieces evenly spread from its start to its end."""
+    if len(text) <= chars:
+        return text
+    size = max(1, chars // 10)
+    return " ".join(text[at : at + size] for at in np.linspace(0, len(text) - size, 10).astype(int))
+
+
+def fit(toxic: list[str], ordinary: list[str], sample_chars: int = SAMPLE_CHARS) -> ToxicityModel:
     """Train both dictionaries and calibrate the thresholds' weights by logistic regression.
 
+    The ordinary dictionary is trained on about ``sample_chars`` characters of each
+    ordinary text, taken from all over it; everything else uses the whole texts.
     Without toxic texts every score is near 0, without ordinary ones near 1.
     """
     order = np.random.default_rng(0).permutation(len(ordinary))
     both = (_toxic_dictionary(_over_represented(toxic, ordinary)),
-            _train(ORDINARY_BYTES, [ordinary[i][:3000].lower().encode("utf-8", "surrogatepass") for i in order]))
+            _train(ORDINARY_BYTES, [_pieces(ordinary[i], sample_chars).lower().encode("utf-8", "surrogatepass") for i in order]))
     if not toxic or not ordinary:
         return ToxicityModel(*both, (30.0 if toxic else -30.0, *[0.0] * len(GAINS)))
     x = _features([*toxic, *ordinary], _Gains(*both))

@@ -49,6 +49,12 @@ def test_words_of_a_copied_text_are_no_evidence():
     assert fit(toxic, [text(rng, False) for _ in range(1000)]).scores([copied])[0] < 0.5
 
 
+def test_ordinary_dictionary_learns_from_whole_texts():
+    long = "ta lo mi " * 1200 + "plimsworth " * 150 + "su no re " * 100
+    for chars in (3000, 20_000):
+        assert {b"ta", b"plimsworth", b"su"} <= set(fit([], [long], chars).ordinary.split())
+
+
 def test_odd_texts_and_clashing_columns(spark):
     model = fit([text(random.Random(i), True) for i in range(60)], [text(random.Random(i), False) for i in range(200)])
     texts = [None, "", " \n", "x" * 300_000, "ta lo " * 50_000 + " snarkel vexxin", "snarkel " * 3, "snarkel " * 3]

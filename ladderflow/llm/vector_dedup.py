@@ -49,11 +49,18 @@ def _blocks(units: np.ndarray) -> list[np.ndarray]:
     return np.array_split(turned, min(BLOCKS, units.shape[1]), axis=1)
 
 
-def _meet(vectors: pd.DataFrame, reach: float, axes: int) -> pd.DataFrame:
+def _share(min_cosine: float, blocks: int) -> float:
+    """The squared distance that at least one of the blocks of a link stays within; with room for rounding."""
+    return (2 - 2 * min_cosine) / blocks * (1 + 1e-9) + 1e-12
+
+
+def _meet(vectors: pd.DataFrame, min_cosine: float, axes: int) -> pd.DataFrame:
     """Each vector's own cell in every block and the cells it visits, on the first ``axes`` components."""
     rows = []
     for _, same in vectors.groupby(vectors.v.map(len)):
-        for block, part in enumerate(_blocks(_unit(np.stack(same.v)))):
+        blocks = _blocks(_unit(np.stack(same.v)))
+        reach = math.sqrt(_share(min_cosine, len(blocks)))
+        for block, part in enumerate(blocks):
             part = part[:, :axes]
             own, low, high = (np.floor(x / (2 * reach)).astype(int) for x in (part, part - reach, part + reach))
             cells = [np.empty((len(part), 0), int)]
@@ -74,7 +81,7 @@ def _links(cell: pd.DataFrame, min_cosine: float) -> pd.DataFrame:
     ids, copies, own, home = (cell[c].to_numpy() for c in ("id", "copies", "own", "tile"))
     units = _unit(np.stack(cell.v))
     blocks, block = _blocks(units), int(cell.block.iat[0])
-    share = (2 - 2 * min_cosine) / len(blocks) * (1 + 1e-9) + 1e-12
+    share = _share(min_cosine, len(blocks))
     group, links = np.arange(len(ids)), np.zeros(len(ids), np.int64)
     squares = [(b**2).sum(1) for b in blocks]
     one_tile = cell["first"].iat[0] == cell["second"].iat[0]
@@ -122,11 +129,10 @@ def link_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFram
     valid = whole.where(F.col("label").isNotNull() & finite & F.exists("v", lambda x: x != 0)).withColumn("print", F.xxhash64("v"))
     distinct = materialize(valid.groupBy("label", "print", "v").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "vectors")
     most = distinct.groupBy("label").count().agg(F.max("count")).first()[0] or 0
-    reach = math.sqrt((2 - 2 * min_cosine) / BLOCKS)
     # Another grid component about halves what a cell holds.
     axes = max(1, math.ceil(math.log2(max(1, most) / CELL_ROWS)))
     met = materialize(distinct.select("label", "id", "copies", "v").mapInPandas(
-        lambda parts: (_meet(p, reach, axes) for p in parts), MET), "vector_cells")
+        lambda parts: (_meet(p, min_cosine, axes) for p in parts), MET), "vector_cells")
     fullest = met.groupBy("label", "block", "cell").count().agg(F.max("count")).first()[0] or 0
     # A cell that is still too full is cut into tiles, and every two of them meet in a task.
     tiles = max(1, math.ceil(fullest / (2 * CELL_ROWS)))

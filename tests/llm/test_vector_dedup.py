@@ -33,6 +33,15 @@ def test_matches_brute_force(spark, monkeypatch, cell_rows):
     assert got == brute(rows, 0.93)
 
 
+def test_short_vectors_match_brute_force(spark):
+    rng = np.random.default_rng(2)
+    rows = [(i, rng.normal(size=1 + i % 3).tolist(), i % 2) for i in range(240)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int").repartition(4)
+    for least in (0.93, 0.99):
+        got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in vector_dedup.link_vectors(df, least).collect()}
+        assert got == brute(rows, least)
+
+
 def test_no_vectors(spark):
     df = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert vector_dedup.link_vectors(df).count() == 0

@@ -28,9 +28,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The document with the smallest id of each group with 80% of five-word shingles in common; a repeated row once."""
-    first = ngram_join.group_documents(docs, words=5, percent=80).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """The document with the smallest id of each group with 80% of five-word shingles in common.
+
+    A row that repeats an id and its text is dropped; different texts that share an id
+    are judged one by one. Rows without an id are all kept.
+    """
+    known = docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id", "text"])
+    rows = materialize(known.withColumn("_row", F.monotonically_increasing_id()), "near_duplicate_rows")
+    groups = ngram_join.group_documents(rows.select(F.col("_row").alias("doc_id"), "text"), words=5, percent=80)
+    first = (groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+             .groupBy("component_id").agg(F.min(F.struct("doc_id", "_row")).alias("first")).select("first._row"))
+    return rows.join(first, "_row", "left_semi").select(*docs.columns).unionByName(docs.where("doc_id IS NULL"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -122,10 +122,10 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeat: int = M
 def mixed_texts(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with every document repeated as often as :func:`mix` takes it, columns unchanged.
 
-    Of rows that share a doc_id, each is repeated as often as the most taken one.
+    Of rows that share a doc_id, or have none, each is repeated as often as the most taken one.
     """
     copies = mix(docs, **options).where("copies > 0").groupBy(F.col("doc_id").alias("_of")).agg(F.max("copies").alias("_copies"))
-    return (docs.join(copies, F.col("doc_id") == F.col("_of"))
+    return (docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_of")))
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
             .select(*(docs[c] for c in docs.columns)))
 

@@ -13,6 +13,9 @@ applies it to a folder of landed tables:
 - ``warc``: writes web archives and reads them back, damaged ones included.
 - ``preferences``: renders pairs of conversations for preference training.
 - ``url_rules``: judges URLs against allow and block rules.
+- ``ranked_search``: ranks documents for each of many text items.
+- ``conversation_trie``: the prefix tree of conversations, and what sharing prefixes saves.
+- ``bpe``: encodes texts with a byte-pair vocabulary and decodes them again.
 
 ``shingles`` and ``components`` hold what several of them share.
 """

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 VOCABULARY = "word_bpe_49k.json"
-REMEMBERED, LONGEST_REMEMBERED = 700_000, 64
+REMEMBERED, LONGEST_REMEMBERED = 400_000, 64
 
 # Byte-level vocabularies write a byte as the character of that code if it is visible, the others as those from 256 on.
 VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -159,8 +159,6 @@ class Pieces(dict):
         # Texts of these characters alone are normal once in lower case, and cheaper to split here.
         self.latin, self.words_in = re.compile("[!-~\xa1-\u024f]*"), regex.compile(split["pattern"]["Regex"]).findall
         self.known: dict[str, bytes] = {}
-        names = {i: token for token, i in (model["vocab"] | self.special).items()}
-        self.names = pa.array([names.get(i, "") for i in range(max(names) + 1)], pa.large_string())
 
     def _words(self, text: str) -> list[str]:
         """The words of a text, their UTF-8 bytes written as the vocabulary writes bytes."""
@@ -202,6 +200,14 @@ def load(path: str) -> Pieces:
     return Pieces(path)
 
 
+def token_names(path: str) -> pa.Array:
+    """The string of every token of the vocabulary at ``path``, by id."""
+    with open(path, encoding="utf-8") as file:
+        stated = json.load(file)
+    names = {i: name for name, i in stated["model"]["vocab"].items()} | {t["id"]: t["content"] for t in stated["added_tokens"]}
+    return pa.array([names.get(i, "") for i in range(max(names) + 1)], pa.large_string())
+
+
 def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Return doc_id and ids, the token ids of ``text``, for every row of ``docs``.
 
@@ -227,7 +233,7 @@ def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
     That is what the ``tokenizers`` library decodes where a vocabulary states no decoder. No ids, or null, give an empty text.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = load(vocabulary).names
+        names = token_names(vocabulary)
         for batch in batches:
             ids = pc.fill_null(batch.column(1), pa.scalar([], batch.column(1).type)) if batch.column(1).null_count else batch.column(1)
             ends = np.cumsum(np.append(0, pc.list_value_length(ids).to_numpy(zero_copy_only=False)))

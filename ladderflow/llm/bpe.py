@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 VOCABULARY = "word_bpe_49k.json"
-REMEMBERED, LONGEST_REMEMBERED = 400_000, 64
+REMEMBERED, LONGEST_REMEMBERED = 300_000, 64
 
 # Byte-level vocabularies write a byte as the character of that code if it is visible, the others as those from 256 on.
 VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -154,7 +154,8 @@ class Pieces(dict):
         self.rules = Merges(model["vocab"], model["merges"], model["end_of_word_suffix"] or "")
         self.special = {t["content"]: t["id"] for t in stated["added_tokens"]}
         self.cut = re.compile(f"({'|'.join(map(re.escape, self.special))})")
-        tokenizer = Tokenizer.from_file(path)
+        # The library splits the words that need it; its own merging is not used, so that it can do without the vocabulary.
+        tokenizer = Tokenizer.from_str(json.dumps(stated | {"model": model | {"vocab": {}, "merges": []}, "added_tokens": []}))
         self.normalize, self.split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
         # Texts of these characters alone are normal once in lower case, and cheaper to split here.
         self.latin, self.words_in = re.compile("[!-~\xa1-\u024f]*"), regex.compile(split["pattern"]["Regex"]).findall
@@ -208,6 +209,33 @@ def token_names(path: str) -> pa.Array:
     return pa.array([names.get(i, "") for i in range(max(names) + 1)], pa.large_string())
 
 
+def _encoded(batches: Iterator[pa.RecordBatch], vocabulary: str) -> Iterator[pa.RecordBatch]:
+    """Batches of (doc_id, ids) from those of (doc_id, text in UTF-8)."""
+    pieces = load(vocabulary)
+    for batch in batches:
+        found = [b"".join(map(pieces.__getitem__, (text.as_py() or b"").split())) for text in batch.column(1)]
+        ends = np.cumsum([0, *map(len, found)]) // 4
+        ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
+        yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["doc_id", "ids"])
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], vocabulary: str) -> Iterator[pa.RecordBatch]:
+    """Batches of (doc_id, ids, text) from those of (doc_id, ids)."""
+    names = token_names(vocabulary)
+    for batch in batches:
+        ids = batch.column(1)
+        if ids.null_count:
+            ids = pc.fill_null(ids, pa.scalar([], ids.type))
+        ends = np.cumsum(np.append(0, pc.list_value_length(ids).to_numpy(zero_copy_only=False)))
+        words = pa.LargeListArray.from_arrays(pa.array(ends, pa.int64()), names.take(ids.flatten()))
+        texts = pc.binary_join(words, pa.scalar(" ", pa.large_string())).cast(pa.string())
+        yield pa.RecordBatch.from_arrays([*batch.columns, texts], ["doc_id", "ids", "text"])
+
+
+def _utf8(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary"))
+
+
 def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Return doc_id and ids, the token ids of ``text``, for every row of ``docs``.
 
@@ -216,15 +244,7 @@ def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
     string in a text is that token. A null or empty text, or one of white space, has no ids.
     Repeated rows are encoded one by one; other columns are ignored.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = load(vocabulary)
-        for batch in batches:
-            found = [b"".join(map(pieces.__getitem__, (text.as_py() or b"").split())) for text in batch.column(1)]
-            ends = np.cumsum([0, *map(len, found)]) // 4
-            ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
-            yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["doc_id", "ids"])
-
-    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary")).mapInArrow(run, "doc_id bigint, ids array<int>")
+    return _utf8(docs).mapInArrow(lambda batches: _encoded(batches, vocabulary), "doc_id bigint, ids array<int>")
 
 
 def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
@@ -232,15 +252,12 @@ def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
 
     That is what the ``tokenizers`` library decodes where a vocabulary states no decoder. No ids, or null, give an empty text.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = token_names(vocabulary)
-        for batch in batches:
-            ids = pc.fill_null(batch.column(1), pa.scalar([], batch.column(1).type)) if batch.column(1).null_count else batch.column(1)
-            ends = np.cumsum(np.append(0, pc.list_value_length(ids).to_numpy(zero_copy_only=False)))
-            words = pa.LargeListArray.from_arrays(pa.array(ends, pa.int64()), names.take(ids.flatten()))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pc.binary_join(words, pa.scalar(" ", pa.large_string())).cast(pa.string())], ["doc_id", "ids", "text"])
+    return encoded.select("doc_id", "ids").mapInArrow(lambda batches: _decoded(batches, vocabulary), "doc_id bigint, ids array<int>, text string")
+
 
-    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id bigint, ids array<int>, text string")
+def round_trip(docs: DataFrame, vocabulary: str) -> DataFrame:
+    """What :func:`decode` gives for the result of :func:`encode`, in one step, with one Python process per task."""
+    return _utf8(docs).mapInArrow(lambda batches: _decoded(_encoded(batches, vocabulary), vocabulary), "doc_id bigint, ids array<int>, text string")
 
 
 def encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -248,9 +265,8 @@ def encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
 
     The vocabulary lies in the folder that TOKENIZER_DIR names.
     """
-    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
-    decoded = decode(encode(spark.read.parquet(f"{tables}/documents.parquet"), vocabulary), vocabulary)
-    return decoded.select(
+    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    return round_trip(docs, os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)).select(
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ladderflow.operators import dispatch, enrich, pool, reports, snapshot
+from ladderflow.operators import dispatch, enrich, pool, remote, reports, snapshot
 from ladderflow.plans import batch_jobs
 from ladderflow.session import new_run_dir
 from ladderflow.sources.tables import read_table, stream_table
@@ -210,6 +210,14 @@ def scrape_dispatch(spark: SparkSession, root: str) -> DataFrame:
     return dispatch.scrape_dispatch(req, _current_pool(spark, root, "scrape_dispatch"))
 
 
+def remote_enrich_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """How every request ends against the recorded source, asked again after redirects."""
+    requests, answers = _tables(spark, root, "scrape_requests", "lookup_answers")
+    run = new_run_dir(spark, "remote_enrich_outcomes")
+    return remote.remote_outcomes(requests, _current_pool(spark, root, "remote_outcomes_pool"),
+                                  remote.recorded_source(answers), f"{run}/answers")
+
+
 def drain_estimate(spark: SparkSession, root: str) -> DataFrame:
     (req,) = _tables(spark, root, "scrape_requests")
     current = _current_pool(spark, root, "drain_estimate")

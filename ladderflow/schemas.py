@@ -33,6 +33,16 @@ LOOKUP_FAULTS = T.StructType([
     T.StructField("logged_at", T.TimestampType(), False),
 ])
 
+# Recorded answers of a live statistics source, per name and attempt.
+LOOKUP_ANSWERS = T.StructType([
+    T.StructField("name", T.StringType(), False),
+    T.StructField("attempt", T.IntegerType(), False),
+    T.StructField("http_status", T.IntegerType(), False),
+    T.StructField("skills", T.ArrayType(SKILL), True),
+    T.StructField("activities", T.ArrayType(ACTIVITY), True),
+    T.StructField("answered_at", T.TimestampType(), False),
+])
+
 # Landed pages of the endpoint listing.
 PROXY_LISTINGS = T.StructType([
     T.StructField("listing_id", T.LongType(), False),
@@ -54,6 +64,7 @@ TABLES = {
     "scrape_requests": SCRAPE_REQUESTS,
     "leaderboard_stats": LEADERBOARD_STATS,
     "lookup_faults": LOOKUP_FAULTS,
+    "lookup_answers": LOOKUP_ANSWERS,
     "proxy_listings": PROXY_LISTINGS,
     "name_roster": NAME_ROSTER,
 }

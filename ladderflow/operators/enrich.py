@@ -135,6 +135,26 @@ def outcome_counts(routed: DataFrame) -> DataFrame:
     return routed.groupBy("outcome", "reason").agg(F.count(F.lit(1)).alias("n"))
 
 
+def last_attempt(max_attempts: int) -> Column:
+    """The attempt that ends a request with ``redirected_attempts``: the first that isn't redirected, or the last allowed."""
+    redirected = F.coalesce(F.col("redirected_attempts"), F.array().cast("array<int>"))
+    return F.aggregate(
+        F.sequence(F.lit(max_attempts), F.lit(1), F.lit(-1)), F.lit(max_attempts),
+        lambda acc, a: F.when(~F.array_contains(redirected, a), a).otherwise(acc)).cast("int")
+
+
+def all_attempts(requests: DataFrame, faults: DataFrame, max_attempts: int = DEFAULT_MAX_ATTEMPTS) -> DataFrame:
+    """Every message that the topic holds in the end: each distinct request, and each attempt that a redirect caused.
+
+    An invalid message is never looked up, so it has only its first attempt.
+    """
+    keep = ("request_id", "topic_partition", "topic_offset", "produced_at", "value")
+    answers = fault_answers(faults.where(F.col("attempt") < max_attempts)).select("request_id", "redirected_attempts")
+    checked = validate_messages(request_dedup(requests), keep).select(*keep, "valid").join(answers, "request_id", "left")
+    last = F.when(F.col("valid"), last_attempt(max_attempts)).otherwise(1)
+    return checked.select(*keep, F.explode(F.sequence(F.lit(1), last)).alias("attempt"))
+
+
 def final_outcomes(requests: DataFrame, stats: DataFrame, faults: DataFrame,
                    max_attempts: int = DEFAULT_MAX_ATTEMPTS) -> DataFrame:
     """How each distinct request ends after the retry cycle, computed in one pass.
@@ -145,13 +165,9 @@ def final_outcomes(requests: DataFrame, stats: DataFrame, faults: DataFrame,
     cycle through the topic, without the round trips.
     """
     answers = fault_answers(faults.where(F.col("attempt") <= max_attempts))
-    redirected = F.coalesce(F.col("redirected_attempts"), F.array().cast("array<int>"))
-    first_clear = F.aggregate(
-        F.sequence(F.lit(max_attempts), F.lit(1), F.lit(-1)), F.lit(max_attempts),
-        lambda acc, a: F.when(~F.array_contains(redirected, a), a).otherwise(acc))
     # One join of the per-request answer sets, on the request_id partitioning
     # the de-duplication already made.
     messages = (request_dedup(requests).join(answers, "request_id", "left")
-                .withColumn("attempt", first_clear.cast("int")))
+                .withColumn("attempt", last_attempt(max_attempts)))
     routed = resolve_attempts(messages, lookup_table(stats), None, max_attempts, raw=requests)
     return routed.withColumn("attempt", F.when(F.col("reason") == "invalid", F.lit(1)).otherwise(F.col("attempt")))

@@ -15,7 +15,8 @@ from ladderflow.operators import dispatch, enrich, pool, remote, reports, snapsh
 from ladderflow.plans import batch_jobs
 from ladderflow.session import new_run_dir
 from ladderflow.sources.tables import read_table, stream_table
-from ladderflow.streaming import enrich_stream, minute_counts, quota_stream
+from ladderflow.sources.topics import from_kafka_records, keep_records
+from ladderflow.streaming import enrich_stream, minute_counts, not_found_stream, pool_stream, quota_stream
 
 
 def _tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
@@ -157,6 +158,32 @@ def stream_retry(spark: SparkSession, root: str) -> DataFrame:
                                          f"{run}/requeued")
 
 
+def pool_aware_stream_enrich(spark: SparkSession, root: str) -> DataFrame:
+    """The service stream, with each request's worker in the endpoint pool of its day."""
+    _, stats, faults = _enrich_inputs(spark, root)
+    run = new_run_dir(spark, "pool_aware_stream_enrich")
+    return pool_stream.run_pool_stream(spark, stream_table(spark, root, "scrape_requests"), stats, faults,
+                                       lambda: read_table(spark, root, "proxy_listings"), f"{run}/out", f"{run}/checkpoint",
+                                       topic_dir=f"{run}/request_topic")
+
+
+def stream_not_found_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Unknown players, published once each by a stream that follows the service stream's outcomes."""
+    _, stats, faults = _enrich_inputs(spark, root)
+    run = new_run_dir(spark, "stream_not_found_feed")
+    enrich_stream.run_stream_enrich(spark, stream_table(spark, root, "scrape_requests"), stats, faults,
+                                    f"{run}/service", f"{run}/service_checkpoint")
+    not_found_stream.start_not_found_feed(spark, f"{run}/service/outcomes", f"{run}/feed", f"{run}/feed_checkpoint").awaitTermination()
+    return not_found_stream.published_players(spark, f"{run}/feed")
+
+
+def request_topic_publish(spark: SparkSession, root: str) -> DataFrame:
+    """The whole request topic, requeued attempts included, as broker records, and what reading them back gives."""
+    requests, faults = _tables(spark, root, "scrape_requests", "lookup_faults")
+    records = keep_records(enrich.all_attempts(requests, faults), new_run_dir(spark, "request_topic_publish"))
+    return from_kafka_records(records, "topic", "headers").select("request_id", "attempt", "topic", "value", "headers")
+
+
 def requests_per_minute(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "requests_per_minute")
     messages = stream_table(spark, root, "scrape_requests")
@@ -214,8 +241,9 @@ def remote_enrich_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """How every request ends against the recorded source, asked again after redirects."""
     requests, answers = _tables(spark, root, "scrape_requests", "lookup_answers")
     run = new_run_dir(spark, "remote_enrich_outcomes")
-    return remote.remote_outcomes(requests, _current_pool(spark, root, "remote_outcomes_pool"),
-                                  remote.recorded_source(answers), f"{run}/answers")
+    ended = remote.remote_outcomes(requests, _current_pool(spark, root, "remote_outcomes_pool"),
+                                   remote.recorded_source(answers), f"{run}/answers")
+    return ended.select("request_id", "attempt", "worker_id", "outcome", "reason", "player_id", "name", "skills", "activities")
 
 
 def drain_estimate(spark: SparkSession, root: str) -> DataFrame:

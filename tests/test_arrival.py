@@ -2,13 +2,14 @@
 
 import tempfile
 
+import brute
 from pyspark.sql import functions as F
 
 from ladderflow.functions.player import coerce_long
 from ladderflow.operators import enrich, pool
 from ladderflow.plans.batch_jobs import publish_pools, read_pool_in_force
 from ladderflow.sources.tables import read_table
-from ladderflow.sources.topics import from_kafka_records, to_kafka_records
+from ladderflow.sources.topics import from_kafka_records, keep_records, to_kafka_records
 from ladderflow.streaming import enrich_stream
 
 
@@ -41,8 +42,26 @@ def test_a_line_break_is_no_part_of_an_integer(spark):
 
 
 def test_kafka_headers_keep_id_and_attempt(spark):
+    """Made-up records: one as sent, one with other headers in another order, one without any."""
     sent = to_kafka_records(spark.createDataFrame([(5, 2, b"x")], "request_id long, attempt int, value binary"))
-    other = spark.createDataFrame([(b"y", [("trace", b"1")])], "value binary, headers array<struct<key: string, value: binary>>")
+    foreign = [("t", b"y", [("trace", b"1"), ("attempt", b"3"), ("request_id", b"77")]), ("t", b"z", None)]
+    other = spark.createDataFrame(foreign, "topic string, value binary, headers array<struct<key: string, value: binary>>")
     rows = sent.unionByName(other).selectExpr("*", "1 AS partition", "9L AS offset", "current_timestamp() AS timestamp")
     got = {bytes(r.value): (r.request_id, r.attempt) for r in from_kafka_records(rows).collect()}
-    assert got == {b"x": (5, 2), b"y": ((1 << 40) + 9, 1)}
+    assert got == {b"x": (5, 2), b"y": (77, 3), b"z": ((1 << 40) + 9, 1)}
+
+
+def test_the_published_topic_holds_every_attempt_once(spark, odd):
+    req, faults = (read_table(spark, odd, t) for t in ("scrape_requests", "lookup_faults"))
+    records = keep_records(enrich.all_attempts(req, faults), f"{tempfile.mkdtemp(prefix='records-')}/topic")
+    redirected = {(r.request_id, r.attempt) for r in faults.where("fault = 'redirect'").collect()}
+    expected = []
+    for rid, value in {r.request_id: r.value for r in req.collect()}.items():
+        last = 1
+        while brute.validate(value) and last < 3 and (rid, last) in redirected:
+            last += 1
+        expected += [(rid, attempt, value) for attempt in range(1, last + 1)]
+    got = [(r.request_id, r.attempt, r.value) for r in from_kafka_records(records).collect()]
+    assert sorted(got, key=lambda r: r[:2]) == sorted(expected, key=lambda r: r[:2])
+    headers = records.select("headers").first()[0]
+    assert [h.key for h in headers] == ["request_id", "attempt"] and all(bytes(h.value).isdigit() for h in headers)

@@ -123,7 +123,7 @@ def _alike(a: str, b: str, n: str, m: str, percent: int) -> Column:
     return differ * (100 + percent) <= (100 - percent) * (F.col(n) + F.col(m))
 
 
-def _similar(pairs: DataFrame, docs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+def _similar(pairs: DataFrame, docs: DataFrame, longer: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose sets are similar enough: by sketch, by prefix, then by whole text."""
     def side(table: DataFrame, name: str, *columns: str) -> DataFrame:
         return table.select(F.col("id").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in columns))
@@ -131,11 +131,12 @@ def _similar(pairs: DataFrame, docs: DataFrame, texts: DataFrame, words: int, pe
     maybe = materialize(
         pairs.join(side(docs, "a", "n_shingles", "sketch"), "a").join(side(docs, "b", "n_shingles", "sketch"), "b")
         .where(_alike("sketch_a", "sketch_b", "n_shingles_a", "n_shingles_b", percent)).select("a", "b"), "pairs")
-    needed = ("prefix", "extra", "more")
-    both = maybe.join(side(docs, "a", *needed), "a").join(side(docs, "b", *needed), "b")
-    longer = F.least("more_a", "more_b")
-    common = F.array_intersect(*(F.slice(f"prefix_{x}", F.lit(1), F.size(f"prefix_{x}") - F.col(f"extra_{x}") + longer) for x in "ab"))
-    left = materialize(both.where(F.size(common) > longer).select("a", "b"), "pairs")
+    both = maybe
+    for name in ("a", "b"):
+        both = both.join(side(docs, name, "prefix", "extra"), name).join(side(longer, name, "more"), name)
+    more = F.least("more_a", "more_b")
+    common = F.array_intersect(*(F.slice(f"prefix_{x}", F.lit(1), F.size(f"prefix_{x}") - F.col(f"extra_{x}") + more) for x in "ab"))
+    left = materialize(both.where(F.size(common) > more).select("a", "b"), "pairs")
     needed_texts = materialize(texts.join(left.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id", "left_semi"), "pair_texts")
 
     def compare(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -181,13 +182,13 @@ def group_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
                                                   F.col("first.n").alias("leader_n"), "df"), "leaders")
     shared = materialize(listed.join(leaders, F.col("shingle") == F.col("led")).drop("led"), "postings")
     cost = shared.groupBy("id").agg(F.sum(F.col("df") - 1).alias("cost"))
-    longer = F.least("extra", F.floor(F.col("cost") / CANDIDATES_PER_SHINGLE)).cast("int")
-    sides = materialize(distinct.join(cost, "id").select("id", "n_shingles", "sketch", "prefix", "extra", longer.alias("more")), "prefixes")
+    more = F.least("extra", F.floor(F.col("cost") / CANDIDATES_PER_SHINGLE)).cast("int")
+    longer = materialize(distinct.select("id", "extra").join(cost, "id").select("id", more.alias("more")), "longer_prefixes")
     texts = docs.select(F.col("doc_id").alias("id"), "text")
 
     first = shared.where((F.col("id") != F.col("leader")) & _close(F.col("n"), F.col("leader_n"), percent)).select(
         F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
-    links = _similar(first, sides, texts, words, percent)
+    links = _similar(first, distinct, longer, texts, words, percent)
     joined = materialize(connected(links), "classes")
     # What is left: documents that share a shingle with another class. In each shingle's list
     # the rows outside its largest class meet all the rows; within that class nothing is left to find.
@@ -206,8 +207,8 @@ def group_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     rest = rows.join(other, "shingle").where((F.col("component") != F.col("c")) & _close(F.col("n"), F.col("m"), percent)
                                              & _alike("sketch", "its", "n", "m", percent)).select(
         F.least("id", "x").alias("a"), F.greatest("id", "x").alias("b")).distinct()
-    more = _similar(rest, sides, texts, words, percent)
-    groups = connected(more.select("a", "b").union(joined.select("node", "component")))
+    others = _similar(rest, distinct, longer, texts, words, percent)
+    groups = connected(others.select("a", "b").union(joined.select("node", "component")))
     classes = materialize(distinct.join(groups, F.col("id") == F.col("node"), "left").where("copies > 1 OR node IS NOT NULL").select(
         F.col("print").alias("of"), F.coalesce("component", "id").alias("component")), "classes")
     return signed.join(classes, F.col("print") == F.col("of"), "left").select(

@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_KEY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def work_root(spark: SparkSession) -> str:
@@ -36,11 +37,17 @@ def materialize(df, name: str):
     A lineage cut for intermediate results that several later steps read: the
     plan runs exactly once (``DataFrame.checkpoint`` without caching would run
     it twice), and the files live in the shared work folder, so a lost
-    executor does not lose them.
+    executor does not lose them. What the plan shuffled is deleted as soon as
+    the table is written: a job of many such steps needs room for one at a time.
     """
     spark = df.sparkSession
     path = new_run_dir(spark, name)
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP_KEY)
+    spark.conf.set(SHUFFLE_CLEANUP_KEY, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_KEY, before)
     return spark.read.parquet(path)
 
 

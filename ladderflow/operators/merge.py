@@ -74,3 +74,15 @@ def not_found_feed(routed: DataFrame) -> DataFrame:
             .agg(latest.alias("_w"), F.count(F.lit(1)).alias("misses"))
             .select("id", *[F.col(f"_w.{f}").alias(f) for f in REGISTRY_FIELDS],
                     F.col("_w.request_id").alias("request_id"), F.col("misses").cast("bigint")))
+
+
+def lost_players(final: DataFrame) -> DataFrame:
+    """Per player whose every request failed in the end: its latest request, why that failed, and the number of failures.
+
+    ``final`` has one routed row per request. Invalid messages name no player and are left out.
+    """
+    valid = final.where(~F.col("reason").eqNullSafe("invalid"))
+    latest = _latest([*REGISTRY_FIELDS, "request_id", "reason"], "produced_at")
+    return (valid.groupBy("id")
+            .agg(latest.alias("_w"), F.count(F.lit(1)).alias("failures"), F.every(F.col("outcome") == "failed").alias("_lost"))
+            .where("_lost").select("id", "_w.*", "failures"))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ladderflow.operators.lookup import DEFAULT_HOT_SHARE, skew_safe_join
+from ladderflow.session import materialize
 
 
 def ordinals(df: DataFrame, group: list[str], order: list[str], out: str,
@@ -85,3 +86,25 @@ def running_max_before(df: DataFrame, group: list[str], order: str, value: str,
     return (marked.join(carried, [*group, "_bkt"])
             .withColumn(out, F.greatest(F.col("_carry"), F.col("_inside")))
             .drop("_bkt", "_carry", "_inside"))
+
+
+def exact_medians(df: DataFrame, group: list[str], value: str, out: str = "median") -> DataFrame:
+    """One row per group with the exact median of ``value`` (integers); for an even count the mean of the two middle ones.
+
+    The middle values are found 16 bits at a time, from the highest: values are counted
+    by their leading bits, and only those that share them with a middle value are
+    looked at further. No task ever holds more than 2**16 counts of a group.
+    """
+    ties = materialize(df.groupBy(*group, F.col(value).cast("bigint").alias("_v")).agg(F.count(F.lit(1)).alias("_n")), "value_counts")
+    n = F.sum("_n")
+    middle = (ties.groupBy(*group).agg(F.array(F.floor((n - 1) / 2), F.floor(n / 2)).alias("_places"))
+              .select(*group, F.posexplode("_places").alias("_side", "_place")))
+    here = Window.partitionBy(*group, "_side").orderBy("_lead").rowsBetween(Window.unboundedPreceding, -1)
+    for bits in (48, 32, 16, 0):
+        keys = [*group] if bits == 48 else [*group, "_lead"]
+        among = (ties if bits == 48 else ties.withColumn("_lead", F.shiftright("_v", bits + 16))).join(middle, keys)
+        counted = (among.groupBy(*group, "_side", "_place", F.shiftright("_v", bits).alias("_next")).agg(F.sum("_n").alias("_n"))
+                   .withColumnRenamed("_next", "_lead").withColumn("_below", F.coalesce(F.sum("_n").over(here), F.lit(0))))
+        middle = (counted.where((F.col("_below") <= F.col("_place")) & (F.col("_place") < F.col("_below") + F.col("_n")))
+                  .select(*group, "_side", (F.col("_place") - F.col("_below")).alias("_place"), "_lead"))
+    return middle.groupBy(*group).agg(F.avg("_lead").alias(out))

@@ -7,12 +7,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ladderflow.functions.json_codec import to_json_text
-from ladderflow.operators import audit, enrich, merge, pool, seed, snapshot
-from ladderflow.plans.versioned import merge_run
+from ladderflow.functions.json_codec import to_json_bytes, to_json_text
+from ladderflow.operators import audit, enrich, history, merge, pool, seed, snapshot
+from ladderflow.operators.ordering import ordinals
+from ladderflow.plans.versioned import committed_versions, merge_run
 from ladderflow.session import committed, is_dir, write_once
 from ladderflow.schemas import PLAYER_FIELDS
-from ladderflow.sources.topics import append_messages, new_messages
+from ladderflow.sources.topics import append_messages, last_request_id, new_messages
 
 
 def _player_struct() -> F.Column:
@@ -94,9 +95,9 @@ def write_stats_maps(spark: SparkSession, stats: DataFrame, out_dir: str) -> Dat
 
 
 def run_seed(spark: SparkSession, roster: DataFrame, topic_dir: str, writer_id: str = "seed") -> DataFrame:
-    """Publish one request per roster row and return the seeded player records."""
+    """Publish one request per roster row, under ids after those on the topic, and return the seeded player records."""
     players = seed.seed_players(roster)
-    append_messages(new_messages(seed.player_messages(players)), topic_dir, writer_id)
+    append_messages(new_messages(seed.player_messages(players), after=last_request_id(spark, topic_dir)), topic_dir, writer_id)
     return players
 
 
@@ -174,3 +175,37 @@ def merge_latest_stats_run(spark: SparkSession, routed: DataFrame, table_dir: st
     return merge_run(spark, table_dir, incoming,
                      lambda cur, new: merge.latest_player_stats(cur.unionByName(new)), run_id)
 
+
+
+def merge_history_run(spark: SparkSession, requests: DataFrame, table_dir: str, run_id: str) -> DataFrame:
+    """Merge one run's requests into the stored history and return the history as it now stands.
+
+    What each request says is kept beside the versions, as a late request can fall
+    inside a version and split it. Only players that the run mentions are worked out
+    anew. Runs may come in any order, overlap, or be merged twice.
+    """
+    said, versions = f"{table_dir}/requests", f"{table_dir}/versions"
+    earlier = {run for _, run, _ in committed_versions(spark, versions)} - {run_id}
+    write_once(history.player_states(requests), f"{said}/{run_id}")
+    states = new = spark.read.parquet(f"{said}/{run_id}")
+    players = new.select("id").distinct()
+    if earlier:
+        known = spark.read.parquet(*(f"{said}/{run}" for run in sorted(earlier)))
+        states = new.unionByName(known.join(players, "id", "left_semi"))
+    return merge_run(spark, versions, history.player_versions(states),
+                     lambda current, found: current.join(players, "id", "left_anti").unionByName(found), run_id)
+
+
+def redrive_lost_players(spark: SparkSession, final: DataFrame, requests: DataFrame, out_dir: str, topic_dir: str,
+                         run_id: str = "redrive") -> DataFrame:
+    """Publish a fresh request for every player whose requests all failed; return those players.
+
+    The new requests are numbered after every id of ``requests`` and of the topic, so
+    none of them passes for a copy of an earlier message.
+    """
+    write_once(merge.lost_players(final), f"{out_dir}/lost_players")
+    lost = spark.read.parquet(f"{out_dir}/lost_players")
+    landed = requests.agg(F.max("request_id")).first()[0] or 0
+    numbered = ordinals(lost, [], ["request_id"], "number").select("number", to_json_bytes(F.struct(*PLAYER_FIELDS)).alias("value"))
+    append_messages(new_messages(numbered, "number", after=max(landed, last_request_id(spark, topic_dir))), topic_dir, run_id)
+    return lost

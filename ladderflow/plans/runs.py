@@ -94,6 +94,12 @@ def player_registry(spark: SparkSession, root: str) -> DataFrame:
     return batch_jobs.merge_registry_run(spark, req, new_run_dir(spark, "player_registry"), "full")
 
 
+def player_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each player's names, ban flags and labels as dated versions, merged into a stored history."""
+    (req,) = _tables(spark, root, "scrape_requests")
+    return batch_jobs.merge_history_run(spark, req, new_run_dir(spark, "player_history"), "full")
+
+
 # Enrichment -------------------------------------------------------------------
 
 def enrich_batch(spark: SparkSession, root: str) -> DataFrame:
@@ -133,6 +139,19 @@ def latest_player_stats(spark: SparkSession, root: str) -> DataFrame:
     return batch_jobs.merge_latest_stats_run(spark, routed, new_run_dir(spark, "latest_player_stats"), "full")
 
 
+def ban_stat_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Statistics of banned and other players compared, stat by stat."""
+    req, stats, faults = _enrich_inputs(spark, root)
+    return reports.ban_stat_profile(enrich.enrich_first_attempt(req, stats, faults))
+
+
+def dead_letter_redrive(spark: SparkSession, root: str) -> DataFrame:
+    """Players whose every request failed in the end, each published as a fresh request."""
+    req, stats, faults = _enrich_inputs(spark, root)
+    run = new_run_dir(spark, "dead_letter_redrive")
+    return batch_jobs.redrive_lost_players(spark, enrich.final_outcomes(req, stats, faults), req, run, f"{run}/request_topic")
+
+
 def retry_summary(spark: SparkSession, root: str) -> DataFrame:
     """How requests end after the retry cycle, by final attempt, outcome and reason."""
     req, stats, faults = _enrich_inputs(spark, root)

@@ -19,10 +19,12 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +41,9 @@ RUNS = "run_length bigint, first_rank bigint, end_rank bigint, first_sequence bi
 
 # How byte-level vocabularies of this family split a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# What \s stands for there.
+SPACES = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{2,}")
+LONG_SPACE = 50_000
 
 
 def load_tokenizer(path: str) -> Callable[[str], np.ndarray]:
@@ -58,7 +63,22 @@ def load_tokenizer(path: str) -> Callable[[str], np.ndarray]:
     special = {t["content"]: t["id"] for t in stated["added_tokens"]}
     ranks = {bytes(map(byte.__getitem__, token)): i for token, i in stated["model"]["vocab"].items() if token not in special}
     encoding = tiktoken.Encoding("byte level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
-    return lambda text: encoding.encode_to_numpy(text, allowed_special="all")
+    # The pattern gives up on about a million spaces in a row, so long ones are cut out and merged as the one piece that they are.
+    unsplit = lru_cache(lambda: tiktoken.Encoding("one piece", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={}))
+
+    def tokenize(text: str) -> np.ndarray:
+        parts, at = [], 0
+        for found in SPACES.finditer(text) if len(text) >= LONG_SPACE else ():
+            if found.end() - found.start() < LONG_SPACE:
+                continue
+            # The last space belongs to the word that follows, if one does.
+            end = found.end() - (found.end() < len(text) and not text.startswith(tuple(special), found.end()))
+            parts += [encoding.encode_to_numpy(text[at : found.start()], allowed_special="all"), unsplit().encode_to_numpy(text[found.start() : end])]
+            at = end
+        rest = encoding.encode_to_numpy(text[at:], allowed_special="all")
+        return np.concatenate([*parts, rest]) if parts else rest
+
+    return tokenize
 
 
 def pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> DataFrame:

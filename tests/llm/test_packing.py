@@ -21,6 +21,14 @@ def test_ids_agree_with_the_tokenizers_library():
         assert mine(text).tolist() == theirs.encode(text, add_special_tokens=False).ids, text[:80]
 
 
+def test_any_number_of_spaces_in_a_row():
+    mine, theirs = load_tokenizer(PATH), Tokenizer.from_file(PATH)
+    many = 1_100_000
+    for text in (" " * 2 * many, "a" + " " * many + "b", "\n" * many + "b", "x " + "\n" * 60_001 + "<|endoftext|> " + "\u3000\t" * 30_000 + " 1", "a" * many,
+                 "\r\n" * many + "\x1c"):
+        assert mine(text).tolist() == theirs.encode(text, add_special_tokens=False).ids, text[:9]
+
+
 def test_best_fit_leaves_no_room_that_a_later_piece_could_use():
     rng = random.Random(5)
     for capacity in (1, 7, 100, 2048):

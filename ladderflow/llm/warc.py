@@ -114,6 +114,9 @@ def _plain_record(file, at: int) -> tuple[bytes, int]:
     if not size:
         raise ValueError("length doesn't agree")
     end = begin + int(size[1]) + 4
+    if at + end > file.seek(0, 2):
+        raise ValueError("length goes beyond the end of the file")
+    file.seek(at + len(head))
     return (head + file.read(max(0, end - len(head))))[:end], at + end
 
 
@@ -262,8 +265,9 @@ def read_archives(files: DataFrame, payloads: bool = True) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
-    """Archive all pages, read the archives back, and tell how each page is stored."""
+    """Archive all pages, read the archives back, and tell how each page is stored; a damaged archive is an error."""
     pages = spark.read.parquet(f"{tables}/pages.parquet")
     files = write_archives(pages, new_run_dir(spark, "warc"))
-    return read_archives(files, payloads=False).where("gap IS NULL").select(
-        F.col("record_key").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+    damage = F.raise_error(F.format_string("%s is damaged at byte %d: %s", "file", "offset", "gap"))
+    return read_archives(files, payloads=False).select(
+        F.when(F.col("gap").isNull(), F.col("record_key")).otherwise(damage.cast("bigint")).alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")

@@ -2,6 +2,7 @@ import gzip
 import hashlib
 import io
 import os
+import re
 
 from ladderflow.llm.warc import encode_record, read_archives, scan, write_archives
 from ladderflow.session import new_run_dir
@@ -36,6 +37,9 @@ def test_salvages_records_after_damage():
     assert found(b"".join(plain[:3]) + whole[ends[2]:]) == (keys, [])
     broken = plain[1][:-9] + b"?" + plain[1][-8:]
     assert found(plain[0] + broken + plain[2])[0] == [keys[0], keys[2]]
+    # A length damaged on purpose, far beyond the end.
+    endless = re.sub(rb"\nContent-Length: \d+", b"\nContent-Length: 99999999999999", plain[1])
+    assert found(plain[0] + endless + plain[2] + plain[3])[0] == [keys[0], *keys[2:4]]
     assert found(b"") == ([], [])
     assert found(b"nothing here") == ([], [(0, 12)])
 

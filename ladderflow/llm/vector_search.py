@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 
 QUERY_BLOCK, ROW_BLOCK = 2048, 4096
 LEAF, FANOUT = 64, 16
-MAX_COMPONENT = 2**28
 NOTHING = -np.iinfo(np.int64).max
+# Stands for every score that is too large for 64 bits, its negative for those too small.
+BEYOND = np.iinfo(np.int64).max - 1
 
 
 @dataclass
@@ -43,7 +44,7 @@ def cover_tree(points: np.ndarray, rows: np.ndarray | None = None) -> Node:
     centre = own[np.argmin(((own - own.mean(0)) ** 2).sum(1))]
     nearest = np.sqrt(((own - centre) ** 2).sum(1))
     node = Node(rows, centre, float(nearest.max()))
-    if len(rows) <= LEAF or not node.radius:
+    if len(rows) <= LEAF or not 0 < node.radius < math.inf:
         return node
     owner = np.zeros(len(rows), int)
     for child in range(1, FANOUT):
@@ -62,12 +63,11 @@ class DualSearch:
 
     def __init__(self, query_ids: np.ndarray, queries: np.ndarray, row_ids: np.ndarray, rows: np.ndarray, k: int) -> None:
         self.query_ids, self.row_ids, self.k = query_ids, row_ids, k
-        # Below 2**53 every sum is exact in doubles, which multiply much faster than integers.
-        exact = float(np.abs(queries).max()) * float(np.abs(rows).max()) * queries.shape[1] < 2**53
-        self.queries, self.rows = (x.astype(float if exact else np.int64) for x in (queries, rows))
+        self.queries, self.rows = queries.astype(float), rows.astype(float)
+        self.query_size, self.row_size = np.abs(self.queries).max(1), np.abs(self.rows).max(1)
         self.scores = np.full((len(queries), k), NOTHING, np.int64)
         self.ids = np.full((len(queries), k), np.iinfo(np.int64).max, np.int64)
-        self._descend(cover_tree(queries.astype(float)), cover_tree(rows.astype(float)))
+        self._descend(cover_tree(self.queries), cover_tree(self.rows))
 
     def _bound(self, q: Node, r: Node) -> float:
         """No inner product between the nodes' points is higher; with room for rounding."""
@@ -87,8 +87,19 @@ class DualSearch:
             for child in q.children:
                 self._descend(child, r)
 
+    def _products(self, q: np.ndarray, r: np.ndarray) -> np.ndarray:
+        """Exact inner products, in the fastest type that holds every sum."""
+        a, b = self.queries[q], self.rows[r].T
+        most = float(self.query_size[q].max()) * float(self.row_size[r].max()) * a.shape[1]
+        if most < 2**53:
+            return (a @ b).astype(np.int64)
+        if most < 2**62:
+            return a.astype(np.int64) @ b.astype(np.int64)
+        whole = np.frompyfunc(int, 1, 1)
+        return np.clip(whole(a) @ whole(b), -BEYOND, BEYOND).astype(np.int64)
+
     def _compare(self, q: np.ndarray, r: np.ndarray) -> None:
-        new = (self.queries[q] @ self.rows[r].T).astype(np.int64)
+        new = self._products(q, r)
         new[self.query_ids[q][:, None] == self.row_ids[r][None]] = NOTHING
         better = new.max(1) >= self.scores[q, -1]
         q, new = q[better], new[better]
@@ -103,9 +114,9 @@ class DualSearch:
 
 
 def usable(vector: Column) -> Column:
-    """Whether a vector is there and has only finite components of a size that scores can hold."""
-    fits = F.forall(vector, lambda x: F.coalesce(F.abs(x) < MAX_COMPONENT, F.lit(False)))
-    return F.coalesce((F.size(vector) > 0) & fits, F.lit(False))
+    """Whether a vector is there and has only finite components."""
+    finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
+    return F.coalesce((F.size(vector) > 0) & finite, F.lit(False))
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024) -> DataFrame:
@@ -113,12 +124,17 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024)
 
     ``vectors`` has vec_id and embedding. The score is the inner product after each
     component x became floor(scale * x). Equal scores rank by vec_id. Only vectors
-    of equal length meet. Vectors that are null or empty, or hold a null, a
-    non-finite component or one of 2**28 or more after scaling, take no part.
+    of equal length meet. Vectors that are null or empty, or hold a null or a
+    component that isn't finite once scaled, take no part. A result whose score
+    doesn't fit 64 bits is an error.
     """
+    def whole_part(x: Column) -> Column:
+        # From 2**53 on, doubles are whole numbers, and soon too large for floor.
+        return F.when(F.abs(x) < 2**53, F.floor(x).cast("double")).otherwise(x)
+
     scaled = vectors.select("vec_id", F.transform("embedding", lambda x: scale * x.cast("double")).alias("v"),
                             is_query.alias("asks")).where(usable(F.col("v")))
-    whole = scaled.select("vec_id", "asks", F.size("v").alias("width"), F.transform("v", lambda x: F.floor(x)).alias("v"))
+    whole = scaled.select("vec_id", "asks", F.size("v").alias("width"), F.transform("v", whole_part).alias("v"))
     n, asking = whole.agg(F.count("*"), F.count_if("asks")).first()
     row_blocks, query_blocks = max(1, -(-n // ROW_BLOCK)), max(1, -(-asking // QUERY_BLOCK))
 
@@ -137,7 +153,10 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024)
 
     found = queries.groupBy(*keys).cogroup(rows.groupBy(*keys)).applyInPandas(search, "query_id bigint, vec_id bigint, score bigint")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    too_wide = F.raise_error(F.format_string("the score of vectors %d and %d doesn't fit 64 bits", "query_id", "vec_id"))
+    score = F.when(F.abs("score") < int(BEYOND), F.col("score")).otherwise(too_wide.cast("bigint"))
+    return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select("query_id", "rank", "vec_id", score.alias("score")))
 
 
 def nearest_rows(spark: SparkSession, tables: str) -> DataFrame:

@@ -18,17 +18,17 @@ import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SAMPLE_PAGES, LAYOUTS, STEPS, HIDDEN = 100, 600, 300, 16
+SAMPLE_PAGES, LAYOUTS, STEPS, HIDDEN = 100, 800, 400, 16
 PATH_SIZE, WORD_SIZE = 384, 24
 BATCH_BLOCKS = 20_000
-TAG = re.compile(r"<!--|<(/?)([a-zA-Z][a-zA-Z0-9]*)([^<>]*)>|<[!?][^<>]*>")
+TAG = re.compile(r"""<!--|<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^<>])*+)>|<[!?][^<>]*>""")
 NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 # Elements without readable text, those that end no line, and those that never hold anything.
 SILENT = {"script", "style", "title", "noscript", "template", "textarea", "iframe", "svg"}
@@ -60,10 +60,35 @@ OTHER = ["<nav>", '<ul class="menu">', "<header>", '<div class="header">', '<div
          '<div class="comment">', '<div class="related">', '<div class="share">', '<div class="breadcrumb">']
 
 
-def blocks(page: str | None) -> list[tuple[tuple[str, ...], str, float]]:
-    """(path, text, share of it in links) of every block with text, in page order."""
+class Place(NamedTuple):
+    """An open element. Those around it are shared, so that deep pages don't copy long paths."""
+
+    tag: str
+    names: tuple[str, ...]
+    outer: Place | None
+    hashed: int  # a bit for each word of the path
+
+
+def place(tag: str, names: tuple[str, ...], outer: Place | None) -> Place:
+    hashed = outer.hashed if outer else 0
+    for word in () if tag in INLINE else (tag, *names):
+        hashed |= 1 << zlib.crc32(word.encode()) % PATH_SIZE
+    return Place(tag, names, outer, hashed)
+
+
+def path_words(inner: Place | None) -> list[str]:
+    """Tags, classes and ids of the elements around a block, from the outermost on."""
+    out: list[str] = []
+    while inner:
+        out += [] if inner.tag in INLINE else [*inner.names[::-1], inner.tag]
+        inner = inner.outer
+    return out[::-1]
+
+
+def blocks(page: str | None) -> list[tuple[Place | None, str, float]]:
+    """(innermost element, text, share of it in links) of every block with text, in page order."""
     page = page or ""
-    path: list[tuple[str, tuple[str, ...]]] = []
+    path: list[Place] = []
     places: defaultdict[str, list[int]] = defaultdict(list)  # where in the path each tag is open
     out, parts, linked, at = [], [], 0, 0
 
@@ -77,8 +102,7 @@ def blocks(page: str | None) -> list[tuple[tuple[str, ...], str, float]]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            words = tuple(w for tag, names in path if tag not in INLINE for w in (tag, *names))
-            out.append((words, text, min(1.0, linked / len(text))))
+            out.append((path[-1] if path else None, text, min(1.0, linked / len(text))))
         parts.clear()
         linked = 0
 
@@ -87,10 +111,10 @@ def blocks(page: str | None) -> list[tuple[tuple[str, ...], str, float]]:
         inner = [places[tag][-1] for tag in tags if places[tag]]
         if inner and within:
             edge = max((places[tag][-1] for tag in within if places[tag]), default=-1)
-            inner = [place for place in inner if place > edge]
+            inner = [at for at in inner if at > edge]
         if inner:
-            for tag, _ in path[min(inner) :]:
-                places[tag].pop()
+            for left in path[min(inner) :]:
+                places[left.tag].pop()
             del path[min(inner) :]
 
     while found := TAG.search(page, at):
@@ -117,26 +141,19 @@ def blocks(page: str | None) -> list[tuple[tuple[str, ...], str, float]]:
             if not found[1] and tag not in EMPTY and not found[3].endswith("/"):
                 names = " ".join("".join(m) for m in NAMES.findall(found[3])).lower()
                 places[tag].append(len(path))
-                path.append((tag, tuple(re.findall(r"[a-z]+", names))))
+                path.append(place(tag, tuple(re.findall(r"[a-z]+", names)), path[-1] if path else None))
     add(page[at:])
     end()
     return out
 
 
-@lru_cache(maxsize=50_000)
-def _path_vector(path: tuple[str, ...]) -> np.ndarray:
-    out = np.zeros(PATH_SIZE)
-    for word in path:
-        out[zlib.crc32(word.encode()) % PATH_SIZE] = 1
-    return out
-
-
-def _vectors(found: list[tuple[tuple[str, ...], str, float]]) -> np.ndarray:
+def _vectors(found: list[tuple[Place | None, str, float]]) -> np.ndarray:
     out = np.zeros((len(found), PATH_SIZE + WORD_SIZE + 4))
-    for row, (path, text, linked) in zip(out, found, strict=True):
+    for row, (inner, text, linked) in zip(out, found, strict=True):
         words = text.encode("utf-8", "surrogatepass").split()
         hashed = np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % WORD_SIZE
-        row[:PATH_SIZE] = _path_vector(path)
+        if inner:
+            row[:PATH_SIZE] = np.unpackbits(np.frombuffer(inner.hashed.to_bytes(PATH_SIZE // 8, "little"), np.uint8), bitorder="little")
         row[PATH_SIZE:-4] = np.bincount(hashed, minlength=WORD_SIZE) / max(1, len(words))
         row[-4:] = np.log1p(len(words)) / 4, linked, text[-1] in ".!?", 1
     return out
@@ -219,6 +236,12 @@ def layout(rng: np.random.Generator, texts: list[str]) -> tuple[str, list[bool]]
     def part(opening: str, main: bool) -> str:
         out = opening
         for k in range(rng.integers(1, 12 if main else 7)):
+            if main and k and rng.random() < 0.2:
+                out += part(OTHER[rng.integers(len(OTHER))], False)
+            if main and k and rng.random() < 0.08:
+                items = rng.integers(2, 8)
+                out += f"<ul>{''.join(f'<li><a href=x>{text(12)}</a></li>' for _ in range(items))}</ul>"
+                wanted.extend([True] * items)
             kind = rng.choice(["p", "p", "p", "h2", "li", "blockquote"]) if main and k else "h1" if main else rng.choice(["li", "p", "a", "", "div"])
             said = text(150 if main and kind == "p" and rng.random() < 0.8 else 60 if "comment" in opening or rng.random() < 0.1 else 12)
             said = f'<a href="#">{said}</a>' if not main and rng.random() < 0.5 else f"<b>{said}" if main and rng.random() < 0.1 else said
@@ -277,5 +300,8 @@ def extract(pages: DataFrame, model: Labeller, source: str = "html") -> DataFram
 def page_texts(spark: SparkSession, tables: str) -> DataFrame:
     """The main text of every page; the model takes its words from ``SAMPLE_PAGES`` pages."""
     pages = spark.read.parquet(f"{tables}/pages.parquet")
-    some = pages.where("html IS NOT NULL").orderBy(F.xxhash64("page_id"), "page_id").limit(SAMPLE_PAGES).select("html").collect()
+    held = pages.where("html IS NOT NULL AND page_id IS NOT NULL")
+    # The ids are chosen first, so that only the chosen pages travel.
+    ids = [r.page_id for r in held.select("page_id").distinct().orderBy(F.xxhash64("page_id"), "page_id").limit(SAMPLE_PAGES).collect()]
+    some = held.where(F.col("page_id").isin(ids)).groupBy("page_id").agg(F.min("html").alias("html")).orderBy("page_id").collect()
     return extract(pages, train([r.html for r in some])).select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))

@@ -1,7 +1,10 @@
+import re
+import time
+
 import numpy as np
 import pytest
 
-from ladderflow.llm.html_text import Labeller, blocks, extract, layout, train
+from ladderflow.llm.html_text import Labeller, blocks, extract, layout, page_texts, path_words, train
 
 TEXTS = ["the quick brown fox jumps over the lazy dog and runs away from the old barn. " * 4, "menu home about", "été à la mer."]
 
@@ -30,7 +33,7 @@ def test_text_after_silent_elements():
 
 
 def test_paths_where_end_tags_are_left_out():
-    paths = lambda page: {text: " ".join(path) for path, text, _ in blocks(page)}
+    paths = lambda page: {text: " ".join(path_words(inner)) for inner, text, _ in blocks(page)}
     rows = "<tr><th>k<td>v" * 100
     got = paths(f"<nav><ul>{'<li>x' * 100}</ul></nav><article><table>{rows}</table><p>main</article><footer>end</footer>")
     assert got == {"x": "nav ul li", "k": "article table tr th", "v": "article table tr td", "main": "article p", "end": "footer"}
@@ -45,6 +48,17 @@ def test_paths_where_end_tags_are_left_out():
         "a": "p", "b": "div comments p", "c": "div comments table tr td p", "d": "div comments"}
 
 
+def test_quoted_attributes_and_deep_pages():
+    texts = lambda page: [b[1] for b in blocks(page)]
+    assert texts('<p title="a > b">hello<p title = \'<b>\' class=x>you<img alt="1 > 0"/>two') == ["hello", "youtwo"]
+    assert texts("<p class=it's>one</p><p title=\"open>two</p>") == ["one", "two"]
+    began = time.process_time()
+    deep = blocks("<div class='a b'>x" * 16_000)
+    assert len(deep) == 16_000 and time.process_time() - began < 1
+    assert len(path_words(deep[-1][0])) == 48_000
+    assert len(blocks('<p a="' * 20_000)) <= 1 and time.process_time() - began < 2
+
+
 def test_gradients_agree_with_differences():
     rng = np.random.default_rng(2)
     model = Labeller(1)
@@ -81,3 +95,21 @@ def test_extracts_the_article(spark, model):
     main = "A fox\nThe quick brown fox jumps over the lazy dog & runs.\nThe quick brown fox jumps over the lazy dog & runs."
     assert [r.text for r in extract(df, model).orderBy("page_id").collect()] == [main, main, "", ""]
     assert extract(df.limit(0), model).count() == 0
+
+
+def test_other_parts_inside_the_article(model):
+    said = "The quick brown fox jumps over the lazy dog and runs away from the old barn."
+    links = "".join(f"<li><a href='/{k}'>old barn {k}</a></li>" for k in range(5))
+    page = (f"<nav><ul><li><a href=/>home</a><li><a href=/a>about</a></ul></nav><article><h1>A fox</h1><p>{said}</p><div class='advert'><p>menu home</p></div>"
+            f"<p>{said}</p><aside><p>the lazy dog</p></aside><ul>{links}</ul><p>{said}</p><form><div>your name</div></form><p>{said}</p>"
+            f"<section class='comments'><p>{said}</p><p>so true</p></section></article><footer>us</footer>")
+    found = blocks(page)
+    kept = [text for (_, text, _), keep in zip(found, model.label([found])[0], strict=True) if keep]
+    assert kept == ["A fox", said, said, *(f"old barn {k}" for k in range(5)), said, said]
+
+
+def test_texts_are_the_articles_of_landed_pages(spark, data_root):
+    rows = page_texts(spark, f"{data_root}/sf0.01").collect()
+    pages = {r.page_id: r.html for r in spark.read.parquet(f"{data_root}/sf0.01/pages.parquet").collect()}
+    articles = {i: "\n".join(b[1] for b in blocks(re.search(r"<article>.*?</article>", page, re.S)[0])) for i, page in pages.items()}
+    assert len(rows) == len(pages) and {r.page_id: r.text for r in rows} == articles

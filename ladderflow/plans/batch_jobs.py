@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladderflow.functions.json_codec import to_json_bytes, to_json_text
-from ladderflow.operators import audit, enrich, history, merge, pool, seed, snapshot
+from ladderflow.operators import audit, enrich, history, merge, pool, refresh, seed, snapshot
 from ladderflow.operators.ordering import ordinals
 from ladderflow.plans.versioned import committed_versions, merge_run
 from ladderflow.session import committed, is_dir, write_once
@@ -196,6 +196,12 @@ def merge_history_run(spark: SparkSession, requests: DataFrame, table_dir: str,
                      lambda current, found: current.join(players, "id", "left_anti").unionByName(found), run_id)
 
 
+def merge_entries_run(spark: SparkSession, entries: DataFrame, table_dir: str, run_id: str) -> DataFrame:
+    """Merge dated entries (stored rows, answers or both) into the name-keyed statistics table; the latest wins."""
+    return merge_run(spark, table_dir, refresh.latest_entries(entries),
+                     lambda current, new: refresh.latest_entries(current.unionByName(new)), run_id)
+
+
 def redrive_lost_players(spark: SparkSession, final: DataFrame, requests: DataFrame, out_dir: str, topic_dir: str,
                          run_id: str = "redrive") -> DataFrame:
     """Publish a fresh request for every player whose requests all failed; return those players.

@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ladderflow.operators import dispatch, enrich, pool, remote, reports, snapshot
+from ladderflow.operators import dispatch, enrich, pool, refresh, remote, reports, snapshot
 from ladderflow.plans import batch_jobs
-from ladderflow.session import new_run_dir
+from ladderflow.session import new_run_dir, write_once
 from ladderflow.sources.tables import read_table, stream_table
 from ladderflow.sources.topics import from_kafka_records, keep_records
 from ladderflow.streaming import enrich_stream, minute_counts, not_found_stream, pool_stream, quota_stream
@@ -60,6 +60,21 @@ def approx_xp_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return snapshot.approx_xp_quantiles(stats)
 
 
+def stats_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The statistics table after the recorded answers; what lookups can use of it is written beside it."""
+    stats, answers = _tables(spark, root, "leaderboard_stats", "lookup_answers")
+    run = new_run_dir(spark, "stats_refresh")
+    batch_jobs.merge_entries_run(spark, refresh.stored_entries(stats), f"{run}/entries", "stored")
+    merged = batch_jobs.merge_entries_run(spark, refresh.answered_entries(answers), f"{run}/entries", "answers")
+    write_once(refresh.statistics_table(merged), f"{run}/leaderboard_stats")
+    return merged.select("name", "found", "skills", "activities", "captured_at")
+
+
+def player_gains(spark: SparkSession, root: str) -> DataFrame:
+    """Gains per player and stat since the statistics were stored."""
+    return refresh.player_gains(*_tables(spark, root, "leaderboard_stats", "lookup_answers"))
+
+
 # Request topic ----------------------------------------------------------------
 
 def topic_audit(spark: SparkSession, root: str) -> DataFrame:

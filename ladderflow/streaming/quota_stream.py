@@ -45,13 +45,13 @@ def _state_before(spark: SparkSession, state_dir: str, batch_id: int) -> DataFra
 
 def number_batch(batch: DataFrame, pool_size: int, served: DataFrame, limit: int = QUOTA_CALLS) -> DataFrame:
     """Quota windows of one micro-batch given each worker's count before it."""
-    valid = (validate_messages(batch, ("request_id", "value")).where(F.col("valid"))
-             .select("request_id", F.col("id").alias("player_id")))
+    valid = (validate_messages(batch, ("request_id", "produced_at", "value")).where(F.col("valid"))
+             .select("request_id", "produced_at", F.col("id").alias("player_id")))
     assigned = valid.withColumn("worker_id", worker_of(F.col("player_id"), F.lit(pool_size)))
     numbered = ordinals(assigned, ["worker_id"], ["request_id"], "_number")
     return (numbered.join(checked_broadcast(served), "worker_id", "left")
             .withColumn("_number", F.col("_number") + F.coalesce("served", F.lit(0)))
-            .select("request_id", "player_id", "worker_id",
+            .select("request_id", "produced_at", "player_id", "worker_id",
                     F.floor((F.col("_number") - 1) / limit).cast("bigint").alias("quota_window"),
                     "_number"))
 

@@ -6,6 +6,9 @@ that do are compared. A prefix that is ``l - 1`` shingles longer must share ``l`
 them. How much a document's prefix is lengthened follows from its estimated cost, the
 number of documents that its own prefix would have it compared with: expensive ones
 must show more common shingles before their whole texts are fetched and compared.
+Where two similar sets differ in size, more must be shared than the smaller alone would
+allow, so the smaller one has a shared shingle even earlier. Hence documents that consist largely of
+one passage, but have too much text of their own to link, don't meet through the passage.
 
 The result is a class per document, so not every pair needs a comparison. Documents
 with equal sets are one. Those that share a prefix shingle are first compared with one
@@ -42,17 +45,14 @@ def _texts(batch: pa.RecordBatch) -> list[str | None]:
     return batch.column("text").to_pylist()
 
 
-def frequent_shingles(docs: DataFrame, words: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
+def frequent_shingles(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
     """Shingles that many documents have, sorted, and about how many documents those are.
 
-    Every document is counted, with those of its shingles that may come into its prefix:
-    the ones with the lowest hashes. A shingle is reported where several documents of a few
+    Every document is counted, with all of its shingles. A shingle is reported where several documents of a few
     million shingles have it, so counts are lower bounds; they only decide the order of
     shingles, never a result. How often a shingle must occur follows from how many were
     counted, so that at most ``LISTED_SHINGLES`` reach the driver, whatever the size of the table.
     """
-    highest = np.uint64(min(1.0, 4 * (100 - percent) / 100) * (2**64 - 2**12))
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
 
@@ -65,8 +65,8 @@ def frequent_shingles(docs: DataFrame, words: int, percent: int) -> tuple[np.nda
 
         for batch in batches:
             for found in shingle_sets(_texts(batch), words):
-                held.append(found[: np.searchsorted(found, highest, "right")])
-                size += len(held[-1])
+                held.append(found)
+                size += len(found)
                 if size >= COUNTED_SHINGLES:
                     yield often()
                     held, size = [], 0
@@ -89,7 +89,7 @@ def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
     The sketch has a bit for every hash value modulo its length, set if an odd number
     of shingles fall there: two sets differ in at least as many shingles as their sketches in bits.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs, words, percent))
+    sent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs, words))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often, times = sent.value
@@ -173,8 +173,11 @@ def group_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     distinct = materialize(signed.where("n_shingles > 0").groupBy("print").agg(
         F.min_by(F.struct("n_shingles", "sketch", "extra", "prefix"), "doc_id").alias("s"), F.min("doc_id").alias("id"), F.count("*").alias("copies"))
         .select("print", "id", "copies", "s.*"), "distinct_sets")
+    # ``early``: the place is one where a set shares a shingle with any similar set that is not smaller.
+    common = F.expr(f"({2 * percent} * n + {99 + percent}) div {100 + percent}")
     listed = distinct.select("id", F.col("n_shingles").alias("n"),
-                             F.explode(F.slice("prefix", F.lit(1), F.size("prefix") - F.col("extra"))).alias("shingle"))
+                             F.posexplode(F.slice("prefix", F.lit(1), F.size("prefix") - F.col("extra"))).alias("place", "shingle")).select(
+        "id", "n", "shingle", (F.col("place") <= F.col("n") - common).alias("early"))
     # The leader differs by shingle, so that near copies which don't link with one of them do with another.
     order = F.xxhash64("id", F.pmod("shingle", F.lit(LEADERS)))
     leaders = materialize(listed.groupBy("shingle").agg(F.min(F.struct(order, "id", "n")).alias("first"), F.count("*").alias("df"))
@@ -192,21 +195,27 @@ def group_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     joined = materialize(connected(links), "classes")
     # What is left: documents that share a shingle with another class. In each shingle's list
     # the rows outside its largest class meet all the rows; within that class nothing is left to find.
+    # One row of each pair, not the larger set's, must have the shingle early.
     # Near copies share many shingles: of those with the same list of documents, one is enough.
-    placed = materialize(shared.select("shingle", "id", "n").join(joined.withColumnRenamed("node", "id"), "id", "left").withColumn(
+    placed = materialize(shared.select("shingle", "id", "n", "early").join(joined.withColumnRenamed("node", "id"), "id", "left").withColumn(
         "component", F.coalesce("component", "id")), "placed")
     hashes = ("hash_0", "hash_1")
     mixed = materialize(
-        placed.groupBy("shingle", "component").agg(F.count("*").alias("rows"), *(F.bit_xor(F.xxhash64("id", F.lit(h))).alias(h) for h in hashes))
-        .groupBy("shingle").agg(F.max_by("component", F.struct("rows", "component")).alias("main"), F.count("*").alias("classes"),
+        placed.groupBy("shingle", "component").agg(F.count("*").alias("rows"), *(F.bit_xor(F.xxhash64("id", "early", F.lit(h))).alias(h) for h in hashes),
+                                              F.max("early").alias("early"))
+        .groupBy("shingle").agg(F.max_by("component", F.struct("rows", "component")).alias("main"), F.count("*").alias("classes"), F.max("early").alias("early"),
                                 *(F.bit_xor(h).alias(h) for h in hashes))
-        .where("classes > 1").groupBy(*hashes).agg(F.min(F.struct("shingle", "main")).alias("one")).select("one.*"), "mixed")
+        .where("classes > 1 AND early").groupBy(*hashes).agg(F.min(F.struct("shingle", "main")).alias("one")).select("one.*"), "mixed")
     rows = materialize(placed.join(mixed, "shingle").join(distinct.select("id", "sketch"), "id"), "mixed")
-    other = rows.where("component <> main").select(
-        "shingle", F.col("id").alias("x"), F.col("n").alias("m"), F.col("component").alias("c"), F.col("sketch").alias("its"))
-    rest = rows.join(other, "shingle").where((F.col("component") != F.col("c")) & _close(F.col("n"), F.col("m"), percent)
-                                             & _alike("sketch", "its", "n", "m", percent)).select(
-        F.least("id", "x").alias("a"), F.greatest("id", "x").alias("b")).distinct()
+    other = F.col("component") != F.col("main")
+
+    def meet(smaller: DataFrame, larger: DataFrame) -> DataFrame:
+        larger = larger.select("shingle", F.col("id").alias("x"), F.col("n").alias("m"), F.col("component").alias("c"), F.col("sketch").alias("its"))
+        return smaller.where("early").join(larger, "shingle").where(
+            (F.col("component") != F.col("c")) & (F.col("n") <= F.col("m")) & _close(F.col("n"), F.col("m"), percent)
+            & _alike("sketch", "its", "n", "m", percent)).select(F.least("id", "x").alias("a"), F.greatest("id", "x").alias("b"))
+
+    rest = meet(rows.where(other), rows).union(meet(rows.where(~other), rows.where(other))).distinct()
     others = _similar(rest, distinct, longer, texts, words, percent)
     groups = connected(others.select("a", "b").union(joined.select("node", "component")))
     classes = materialize(distinct.join(groups, F.col("id") == F.col("node"), "left").where("copies > 1 OR node IS NOT NULL").select(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladderflow.functions.json_codec import to_json_bytes, to_json_text
-from ladderflow.operators import audit, enrich, history, merge, pool, refresh, seed, snapshot
+from ladderflow.operators import audit, enrich, history, merge, pool, refresh, rescrape, seed, snapshot
 from ladderflow.operators.ordering import ordinals
 from ladderflow.plans.versioned import committed_versions, merge_run
 from ladderflow.session import committed, is_dir, write_once
@@ -202,16 +202,31 @@ def merge_entries_run(spark: SparkSession, entries: DataFrame, table_dir: str, r
                      lambda current, new: refresh.latest_entries(current.unionByName(new)), run_id)
 
 
-def redrive_lost_players(spark: SparkSession, final: DataFrame, requests: DataFrame, out_dir: str, topic_dir: str,
-                         run_id: str = "redrive") -> DataFrame:
-    """Publish a fresh request for every player whose requests all failed; return those players.
+def publish_fresh(spark: SparkSession, numbered: DataFrame, requests: DataFrame, topic_dir: str, run_id: str) -> None:
+    """Publish player records, numbered from 1 by ``number``, as new requests.
 
-    The new requests are numbered after every id of ``requests`` and of the topic, so
-    none of them passes for a copy of an earlier message.
+    Their ids follow every id of ``requests`` and of the topic, so none of them passes
+    for a copy of an earlier message.
     """
+    landed = requests.agg(F.max("request_id")).first()[0] or 0
+    messages = numbered.select("number", to_json_bytes(F.struct(*PLAYER_FIELDS)).alias("value"))
+    append_messages(new_messages(messages, "number", after=max(landed, last_request_id(spark, topic_dir))), topic_dir, run_id)
+
+
+def redrive_lost_players(spark: SparkSession, final: DataFrame, requests: DataFrame, out_dir: str, topic_dir: str,
+                         run_id: str = "redrive") -> DataFrame:
+    """Publish a fresh request for every player whose requests all failed; return those players."""
     write_once(merge.lost_players(final), f"{out_dir}/lost_players")
     lost = spark.read.parquet(f"{out_dir}/lost_players")
-    landed = requests.agg(F.max("request_id")).first()[0] or 0
-    numbered = ordinals(lost, [], ["request_id"], "number").select("number", to_json_bytes(F.struct(*PLAYER_FIELDS)).alias("value"))
-    append_messages(new_messages(numbered, "number", after=max(landed, last_request_id(spark, topic_dir))), topic_dir, run_id)
+    publish_fresh(spark, ordinals(lost, [], ["request_id"], "number"), requests, topic_dir, run_id)
     return lost
+
+
+def publish_rescrape(spark: SparkSession, routed: DataFrame, pool_in_force: DataFrame, requests: DataFrame, out_dir: str, topic_dir: str,
+                     run_id: str = "rescrape") -> DataFrame:
+    """Plan a request for every known player, publish them in the order of the plan, and return the plan."""
+    write_once(rescrape.rescrape_plan(routed, pool_in_force), f"{out_dir}/plan")
+    plan = spark.read.parquet(f"{out_dir}/plan")
+    numbered = ordinals(plan, [], ["minute", "worker_id", "place"], "number", bucket=F.col("minute"))
+    publish_fresh(spark, numbered, requests, topic_dir, run_id)
+    return plan

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladderflow.operators import dispatch, enrich, pool, refresh, remote, reports, snapshot
+from ladderflow.operators.ban_scores import ban_scores as score_undecided
 from ladderflow.plans import batch_jobs
 from ladderflow.session import new_run_dir, write_once
 from ladderflow.sources.tables import read_table, stream_table
@@ -160,6 +161,21 @@ def ban_stat_profile(spark: SparkSession, root: str) -> DataFrame:
     return reports.ban_stat_profile(enrich.enrich_first_attempt(req, stats, faults))
 
 
+def ban_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Undecided players with the chance that they belong among the banned."""
+    req, stats, faults = _enrich_inputs(spark, root)
+    return score_undecided(enrich.enrich_first_attempt(req, stats, faults))
+
+
+def rescrape_plan(spark: SparkSession, root: str) -> DataFrame:
+    """The next full round of requests, published to the topic: every known player once, the longest unseen first."""
+    req, stats, faults = _enrich_inputs(spark, root)
+    run = new_run_dir(spark, "rescrape_plan")
+    plan = batch_jobs.publish_rescrape(spark, enrich.enrich_first_attempt(req, stats, faults),
+                                       _current_pool(spark, root, "rescrape_pool"), req, run, f"{run}/request_topic")
+    return plan.select("id", "name", "last_scraped", "worker_id", "minute")
+
+
 def dead_letter_redrive(spark: SparkSession, root: str) -> DataFrame:
     """Players whose every request failed in the end, each published as a fresh request."""
     req, stats, faults = _enrich_inputs(spark, root)

@@ -104,3 +104,30 @@ def test_lost_players_get_a_request_of_their_own(spark, inputs):
     # A second redrive goes on after the ids of the first.
     batch_jobs.redrive_lost_players(spark, final, inputs[0], f"{run}/out", f"{run}/topic", "again")
     assert read_topic(spark, f"{run}/topic").select("request_id").distinct().count() == 2 * len(expected)
+
+
+def test_next_round_asks_for_every_player_once_in_order(spark, inputs):
+    routed = enrich.enrich_first_attempt(*inputs).cache()
+    scraped = defaultdict(list)
+    for r in routed.where("outcome = 'scraped'").collect():
+        scraped[r.player_id].append(r.produced_at)
+    queues, records = defaultdict(list), {}
+    for player, rows in _by_player(inputs[0]).items():
+        records[player] = tuple(rows[-1][2][f] for f in PLAYER_FIELDS)
+        queues[player % 3].append((player in scraped, max(scraped[player], default=None), player))
+    expected = {}
+    for worker, queue in queues.items():
+        for place, (_, last, player) in enumerate(sorted(queue, key=lambda q: (q[0], q[1].timestamp() if q[1] else 0, q[2]))):
+            expected[player] = (records[player][1], last, worker, place // 100)
+    pool = spark.range(3).toDF("idx")
+    run = tempfile.mkdtemp(prefix="rescrape-")
+    plan = batch_jobs.publish_rescrape(spark, routed, pool, inputs[0], f"{run}/out", f"{run}/topic").collect()
+    assert len(plan) == len(expected) and {r.id: (r.name, r.last_scraped, r.worker_id, r.minute) for r in plan} == expected
+    messages = validate_messages(read_topic(spark, f"{run}/topic"), ("request_id", "attempt")).orderBy("request_id").collect()
+    assert sorted(tuple(m[f] for f in PLAYER_FIELDS) for m in messages) == sorted(records.values(), key=lambda r: r[0])
+    landed = inputs[0].agg(F.max("request_id")).first()[0]
+    assert [m.request_id for m in messages] == list(range(landed + 1, landed + 1 + len(plan))) and {m.attempt for m in messages} == {1}
+    minutes = [expected[m.id][3] for m in messages]
+    assert minutes == sorted(minutes)
+    with pytest.raises(ValueError, match="pool is empty"):
+        batch_jobs.publish_rescrape(spark, routed, pool.limit(0), inputs[0], f"{run}/none", f"{run}/topic", "none")

@@ -1,119 +1,91 @@
-"""Links near-identical vectors of equal label by a join in low-dimensional subspaces.
-
-Unit vectors whose cosine is at least c differ by a squared distance of at most
-2 - 2c. After a rotation their components are split into blocks of equal length.
-The squared distance is the sum of the blocks' distances, so in at least one block
-it is within that block's share of the budget. Each block is joined on its own:
-vectors are dealt into cells of a grid over some of the block's components and also
-visit the neighbouring cells within reach, so two vectors within the share meet.
-
-A pair counts in the first block that finds it, and there in one cell. It is then
-verified with the cosine of the original vectors in double precision. Cells return
-each vector's number of links and the smallest vector of its group there, never
-pairs, so a large group of copies costs no more rows than its vectors. Vectors that
-are equal altogether enter the join once.
+"""Links near-identical vectors of equal label by comparing all of them, cell by cell.
+
+Vectors have many components and few of them are alike, so no grid or bound on a few
+components leaves out enough pairs to pay for the copies of the vectors that it needs.
+Each label's vectors are dealt into cells of bounded size instead, as few as possible, and
+every two cells of a label meet in one task. A task first multiplies in single precision;
+a pair that is too close to the threshold for that is decided in double precision.
+
+Tasks return each vector's number of links and the smallest vector of its group there,
+never pairs, so a large group of near copies costs no more rows than its vectors. Vectors
+that are equal altogether enter the comparison once.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ladderflow.llm.components import connected
 from ladderflow.session import materialize
 
 MIN_COSINE = 0.93
-BLOCKS = 4
-CELL_ROWS = 6000
-TILE = 512
-MET = "label int, block int, cell string, own boolean, id bigint, copies bigint, v array<double>"
+# Vectors of up to CELL_WIDTH components in a cell; of longer ones fewer, so that its size in bytes stays the same.
+CELL_ROWS = 65_536
+CELL_WIDTH = 64
+COSINES_AT_ONCE = 1 << 22
 FOUND = "id bigint, links bigint, low bigint"
 
 
-def rotation(width: int) -> np.ndarray:
-    """A random rotation, the same in every task."""
-    return np.linalg.qr(np.random.default_rng(width).normal(size=(width, width)))[0]
-
-
 def _unit(vectors: np.ndarray) -> np.ndarray:
-    scaled = vectors / np.abs(vectors).max(1, keepdims=True)
+    scaled = vectors.astype(np.float64)
+    scaled /= np.abs(scaled).max(1, keepdims=True)
     return scaled / np.sqrt((scaled**2).sum(1, keepdims=True))
 
 
-def _blocks(units: np.ndarray) -> list[np.ndarray]:
-    turned = units @ rotation(units.shape[1])
-    return np.array_split(turned, min(BLOCKS, units.shape[1]), axis=1)
-
-
-def _share(min_cosine: float, blocks: int) -> float:
-    """The squared distance that at least one of the blocks of a link stays within; with room for rounding."""
-    return (2 - 2 * min_cosine) / blocks * (1 + 1e-9) + 1e-12
-
-
-def _meet(vectors: pd.DataFrame, min_cosine: float, axes: int) -> pd.DataFrame:
-    """Each vector's own cell in every block and the cells it visits, on the first ``axes`` components."""
-    rows = []
-    for _, same in vectors.groupby(vectors.v.map(len)):
-        blocks = _blocks(_unit(np.stack(same.v)))
-        reach = math.sqrt(_share(min_cosine, len(blocks)))
-        for block, part in enumerate(blocks):
-            part = part[:, :axes]
-            own, low, high = (np.floor(x / (2 * reach)).astype(int) for x in (part, part - reach, part + reach))
-            cells = [np.empty((len(part), 0), int)]
-            for axis in range(part.shape[1]):
-                cells = [np.column_stack([c, side[:, axis]]) for c in cells for side in (low, high)]
-            seen: list[set] = [set() for _ in range(len(part))]
-            for c in [own, *cells]:
-                for i, cell in enumerate(map(tuple, c)):
-                    if cell not in seen[i]:
-                        seen[i].add(cell)
-                        rows.append((same.label.iat[i], block, f"{len(same.v.iat[i])}:{cell}", len(seen[i]) == 1,
-                                     same.id.iat[i], same.copies.iat[i], same.v.iat[i]))
-    return pd.DataFrame(rows, columns=[c.split()[0] for c in MET.split(", ")])
-
-
-def _links(cell: pd.DataFrame, min_cosine: float) -> pd.DataFrame:
-    """Links that this cell is the one to count: their number per vector, and each vector's smallest partner group."""
-    ids, copies, own, home = (cell[c].to_numpy() for c in ("id", "copies", "own", "tile"))
-    units = _unit(np.stack(cell.v))
-    blocks, block = _blocks(units), int(cell.block.iat[0])
-    share = _share(min_cosine, len(blocks))
+def _links(met: pa.Table, min_cosine: float) -> pa.Table:
+    """Links between two cells, or within one: their number per vector, and the smallest vector of each one's group."""
+    ids, copies, cell = (met[c].to_numpy() for c in ("id", "copies", "cell"))
+    vectors = np.concatenate([c.flatten().to_numpy() for c in met["v"].chunks]).reshape(len(ids), -1)
+    left, right = (np.flatnonzero(cell == met[c][0].as_py()) for c in ("first", "second"))
+    within = met["first"][0] == met["second"][0]
+    units = np.concatenate([_unit(vectors[at : at + 4096]).astype(np.float32) for at in range(0, len(ids), 4096)])
+    others = units[right]
+    # More than single precision can be wrong by.
+    doubt = (vectors.shape[1] + 8) * 2.0**-22
     group, links = np.arange(len(ids)), np.zeros(len(ids), np.int64)
-    squares = [(b**2).sum(1) for b in blocks]
-    one_tile = cell["first"].iat[0] == cell["second"].iat[0]
-
-    def within(b: int, rows: slice) -> np.ndarray:
-        return squares[b][rows, None] + squares[b][None] - 2 * blocks[b][rows] @ blocks[b].T <= share
-
-    for at in range(0, len(ids), TILE):
-        rows = slice(at, at + TILE)
-        # Two owners meet here only; an owner and a visitor where the owner has the smaller id.
-        pair = own[rows, None] & (own[None] & (ids[rows, None] < ids[None]) | ~own[None] & (ids[rows, None] < ids[None]))
-        if not one_tile:
-            pair &= home[rows, None] != home[None]
-        pair &= within(block, rows)
-        for earlier in range(block):
-            if not pair.any():
-                break
-            pair &= ~within(earlier, rows)
-        i, j = np.nonzero(pair)
-        for part in range(0, len(i), 1 << 18):
-            a, b = i[part : part + (1 << 18)] + at, j[part : part + (1 << 18)]
-            linked = np.einsum("ij,ij->i", units[a], units[b]) >= min_cosine
-            a, b = a[linked], b[linked]
-            np.add.at(links, a, copies[b])
-            np.add.at(links, b, copies[a])
-            for x in np.unique(a):
-                groups = np.unique(group[np.append(b[a == x], x)])
-                if len(groups) > 1:
-                    group[np.isin(group, groups)] = groups[0]
+    step = max(1, COSINES_AT_ONCE // max(1, len(right)))
+    for at in range(0, len(left), step):
+        rows, start = left[at : at + step], at if within else 0
+        cosines = units[rows] @ others[start:].T
+        if within:
+            cosines[np.tril_indices(len(rows))] = -2
+        for row in np.flatnonzero(cosines.max(1, initial=-2) >= min_cosine - doubt):
+            a, near = rows[row], np.flatnonzero(cosines[row] >= min_cosine - doubt)
+            linked, b = cosines[row, near] >= min_cosine + doubt, right[start + near]
+            if not linked.all():
+                linked[~linked] = _unit(vectors[b[~linked]]) @ _unit(vectors[a : a + 1])[0] >= min_cosine
+            b = b[linked & (ids[b] != ids[a])]
+            links[a] += copies[b].sum()
+            links[b] += copies[a]
+            if (group[b] != group[a]).any():
+                joined, renamed = np.unique(group[np.append(b, a)]), np.arange(len(ids))
+                renamed[joined] = joined[0]
+                group = renamed[group]
+    low = np.full(len(ids), np.iinfo(np.int64).max)
+    np.minimum.at(low, group, ids)
     found = links > 0
-    low = pd.Series(ids).groupby(group).transform("min").to_numpy()
-    return pd.DataFrame({"id": ids[found], "links": links[found], "low": low[found]})
+    return pa.table({"id": ids[found], "links": links[found], "low": low[group][found]})
+
+
+def meeting_cells(distinct: DataFrame) -> DataFrame:
+    """The vectors of every two cells of a label that meet, by ``label, width, first, second``.
+
+    A vector appears once for each cell of its label, so just once while all of them fit in one.
+    """
+    sized = distinct.where("id IS NOT NULL").withColumn("width", F.size("v"))
+    bulk = F.count("*") * F.greatest(F.lit(1.0), F.col("width") / CELL_WIDTH)
+    # Only labels that need several cells: a short list, whatever the number of labels.
+    split = sized.groupBy("label", "width").agg(F.ceil(bulk / CELL_ROWS).cast("int").alias("cells")).where("cells > 1")
+    cells = F.coalesce("cells", F.lit(1))
+    return (sized.join(F.broadcast(split), ["label", "width"], "left")
+            .withColumn("cell", F.pmod(F.xxhash64("id"), cells).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), cells - 1)))
+            .select("label", "width", F.least("cell", "other").alias("first"), F.greatest("cell", "other").alias("second"),
+                    "cell", "id", "copies", "v"))
 
 
 def link_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
@@ -124,23 +96,14 @@ def link_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFram
     zero, or holds a null or non-finite component, links with nothing. Rows that
     share a vec_id and a vector count as copies of each other. Other columns are ignored.
     """
+    # Single-precision components stay as they are: their cosines are computed in double precision all the same.
+    kind = "float" if vectors.schema["embedding"].dataType.elementType == T.FloatType() else "double"
     finite = F.forall("v", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
-    whole = materialize(vectors.select("vec_id", "label", F.transform("embedding", lambda x: x.cast("double") + F.lit(0.0)).alias("v")), "vectors")
+    whole = vectors.select("vec_id", "label", F.transform("embedding", lambda x: x.cast(kind) + F.lit(0.0).cast(kind)).alias("v"))
     valid = whole.where(F.col("label").isNotNull() & finite & F.exists("v", lambda x: x != 0)).withColumn("print", F.xxhash64("v"))
     distinct = materialize(valid.groupBy("label", "print", "v").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "vectors")
-    most = distinct.groupBy("label").count().agg(F.max("count")).first()[0] or 0
-    # Another grid component about halves what a cell holds.
-    axes = max(1, math.ceil(math.log2(max(1, most) / CELL_ROWS)))
-    met = materialize(distinct.select("label", "id", "copies", "v").mapInPandas(
-        lambda parts: (_meet(p, min_cosine, axes) for p in parts), MET), "vector_cells")
-    fullest = met.groupBy("label", "block", "cell").count().agg(F.max("count")).first()[0] or 0
-    # A cell that is still too full is cut into tiles, and every two of them meet in a task.
-    tiles = max(1, math.ceil(fullest / (2 * CELL_ROWS)))
-    keys = ["label", "block", "cell", "first", "second"]
-    tiled = met.withColumn("tile", F.pmod(F.xxhash64("id"), F.lit(tiles)).cast("int")).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1)))).withColumn(
-        "first", F.least("tile", "other")).withColumn("second", F.greatest("tile", "other"))
-    found = materialize(tiled.groupBy(*keys).applyInPandas(lambda cell: _links(cell, min_cosine), FOUND), "vector_links")
+    found = materialize(meeting_cells(distinct).groupBy("label", "width", "first", "second").applyInArrow(
+        lambda met: _links(met, min_cosine), FOUND), "vector_links")
     groups = connected(found.select(F.col("id").alias("a"), F.col("low").alias("b")))
     counts = materialize(found.groupBy("id").agg(F.sum("links").alias("links")).join(
         groups.select(F.col("node").alias("id"), "component"), "id", "left"), "vector_links")

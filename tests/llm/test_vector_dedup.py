@@ -21,7 +21,7 @@ def brute(rows, least):
 
 @pytest.mark.parametrize("cell_rows", [6000, 20])
 def test_matches_brute_force(spark, monkeypatch, cell_rows):
-    # Small cells make the grid finer and cut it into tiles.
+    # With small cells, the vectors of a label are spread over several.
     monkeypatch.setattr(vector_dedup, "CELL_ROWS", cell_rows)
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(8, 12))
@@ -42,6 +42,23 @@ def test_short_vectors_match_brute_force(spark):
         assert got == brute(rows, least)
 
 
+def test_a_vector_is_copied_once_for_each_cell_of_its_label(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "CELL_ROWS", 100)
+    rng = np.random.default_rng(3)
+    rows = [(i, 1, rng.normal(size=8).tolist(), int(i >= 350)) for i in range(400)]
+    met = vector_dedup.meeting_cells(spark.createDataFrame(rows, "id long, copies long, v array<double>, label int"))
+    assert {r.label: r["count"] for r in met.groupBy("label").count().collect()} == {0: 350 * 4, 1: 50}
+
+
+def test_a_large_group_of_near_copies(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "CELL_ROWS", 700)
+    rng = np.random.default_rng(4)
+    centre = rng.normal(size=16)
+    rows = [(i, (centre + rng.normal(size=16) * 0.01).tolist(), 1) for i in range(2000)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int").repartition(4)
+    assert {(r.n_links, r.component_id) for r in vector_dedup.link_vectors(df).collect()} == {(1999, 0)}
+
+
 def test_no_vectors(spark):
     df = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert vector_dedup.link_vectors(df).count() == 0

@@ -98,6 +98,16 @@ def test_each_unknown_player_is_published_once(spark, inputs, topic):
     assert sorted(sent, key=lambda p: p["id"]) == sorted(expected.values(), key=lambda p: p["id"])
 
 
+def test_the_earliest_miss_of_a_player_is_the_one_published(spark):
+    """Made-up misses: the earliest service micro-batch counts first, then the lowest request."""
+    rows = [(1, "later", 5, 2), (1, "lowest", 7, 1), (1, "higher", 9, 1), (2, "only", 3, 4)]
+    misses = spark.createDataFrame(rows, "id long, name string, request_id long, batch_id long")
+    for missing in set(not_found_stream.MISS.names) - set(misses.columns):
+        misses = misses.withColumn(missing, F.lit(None).cast(not_found_stream.MISS[missing].dataType))
+    got = not_found_stream.first_misses(misses).collect()
+    assert sorted((r.id, r.name, r.request_id) for r in got) == [(1, "lowest", 7), (2, "only", 3)]
+
+
 def test_a_backlog_arrives_in_several_micro_batches(spark):
     """Made-up messages in five files, read with room for about two."""
     root = tempfile.mkdtemp(prefix="landed-")

@@ -108,6 +108,15 @@ def test_the_earliest_miss_of_a_player_is_the_one_published(spark):
     assert sorted((r.id, r.name, r.request_id) for r in got) == [(1, "lowest", 7), (2, "only", 3)]
 
 
+def test_a_micro_batch_is_validated_once_and_stored_so(spark, inputs, topic):
+    _, stats, faults, _ = inputs
+    run = tempfile.mkdtemp(prefix="run-")
+    routed = enrich_stream.run_stream_enrich(spark, _stream(spark, topic, "[0]"), stats, faults, f"{run}/out", f"{run}/ck")
+    stored = spark.read.parquet(f"{run}/out/arrived")
+    assert {"valid", *PLAYER_FIELDS} <= set(stored.columns)
+    assert stored.where("NOT valid").count() == routed.where("reason = 'invalid'").count()
+
+
 def test_a_backlog_arrives_in_several_micro_batches(spark):
     """Made-up messages in five files, read with room for about two."""
     root = tempfile.mkdtemp(prefix="landed-")

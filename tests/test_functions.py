@@ -156,3 +156,11 @@ def test_bigint_schema_for_typed_fields(spark):
     out = validate_messages(df, ("request_id", "value"))
     assert out.schema["id"].dataType == T.LongType()
     assert out.schema["updated_at"].dataType == T.StringType()
+
+
+def test_a_flat_object_needs_nothing_around_it(spark):
+    """Made-up texts; the long one has more fields than a match could take by recursion."""
+    long = "{" + ",".join(f'"k{i}": "v\\\\{i}"' for i in range(50_000)) + "}"
+    texts = {' {"a": "}"} ': True, '{"a": 1} x': False, '{"a": 1}{}': False, '{"a": [1]}': True, '{}': True, '{"a": "\\""}': True, long: True}
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert {r.t: r.ok for r in df.select("t", nothing_after_first_value(F.col("t")).alias("ok")).collect()} == texts

@@ -158,6 +158,15 @@ def test_bigint_schema_for_typed_fields(spark):
     assert out.schema["updated_at"].dataType == T.StringType()
 
 
+def test_only_lists_that_repeat_a_name_are_searched_for_repeats(spark):
+    """Made-up entries: the last positive value of a name counts; entries without a name or value don't."""
+    rows = [(1, [("a", 1), ("b", 2)]), (2, [("a", 1), ("b", 2), ("a", 3), ("b", 0)]), (3, [(None, 4), ("a", None), ("c", 5)]),
+            (4, [(None, 1), (None, 2)]), (5, []), (6, None)]
+    df = spark.createDataFrame(rows, "id int, entries array<struct<name: string, xp: bigint>>")
+    got = {r.id: r.out for r in add_positive_map(df, "entries", "xp", "out").collect()}
+    assert got == {1: {"a": 1, "b": 2}, 2: {"b": 2, "a": 3}, 3: {"c": 5}, 4: {}, 5: {}, 6: None}
+
+
 def test_a_flat_object_needs_nothing_around_it(spark):
     """Made-up texts; the long one has more fields than a match could take by recursion."""
     long = "{" + ",".join(f'"k{i}": "v\\\\{i}"' for i in range(50_000)) + "}"

@@ -41,8 +41,16 @@ SKETCH_BITS = 1024
 SIGNATURE = "doc_id bigint, n_shingles bigint, print binary, sketch array<bigint>, extra int, prefix array<bigint>"
 
 
-def _texts(batch: pa.RecordBatch) -> list[str | None]:
-    return batch.column("text").to_pylist()
+def _texts(batch: pa.RecordBatch) -> Iterator[str | None]:
+    return (text.as_py() for text in batch.column("text"))
+
+
+def _repeated(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values that occur more than once, and how often; sorts ``values`` in place, as copies of so many would fill the memory."""
+    values.sort()
+    same = np.concatenate([[False], values[1:] == values[:-1], [False]])
+    first, last = np.flatnonzero(~same[:-1] & same[1:]), np.flatnonzero(same[:-1] & ~same[1:])
+    return values[first], last - first + 1
 
 
 def frequent_shingles(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -54,24 +62,26 @@ def frequent_shingles(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarr
     counted, so that at most ``LISTED_SHINGLES`` reach the driver, whatever the size of the table.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        held, size = np.empty(COUNTED_SHINGLES, np.uint64), 0
 
-        def often() -> pa.RecordBatch:
-            found, times = np.unique(np.concatenate(held), return_counts=True)
-            keep = times > 1
-            shingles = np.append(found[keep], np.uint64(0)).view(np.int64)
+        def often(counted: np.ndarray) -> pa.RecordBatch:
+            found, times = _repeated(counted)
+            shingles = np.append(found, np.uint64(0)).view(np.int64)
             return pa.RecordBatch.from_arrays([pa.array(shingles, mask=np.arange(len(shingles)) == len(shingles) - 1),
-                                               pa.array(np.append(times[keep], size))], ["shingle", "n"])
+                                               pa.array(np.append(times, len(counted)))], ["shingle", "n"])
 
         for batch in batches:
             for found in shingle_sets(_texts(batch), words):
-                held.append(found)
+                if size and size + len(found) > len(held):
+                    yield often(held[:size])
+                    size = 0
+                if len(found) > len(held):
+                    yield often(found)
+                    continue
+                held[size : size + len(found)] = found
                 size += len(found)
-                if size >= COUNTED_SHINGLES:
-                    yield often()
-                    held, size = [], 0
-        if held:
-            yield often()
+        if size:
+            yield often(held[:size])
 
     counted = materialize(docs.select("text").mapInArrow(count, "shingle bigint, n bigint").groupBy("shingle").agg(
         F.sum("n").alias("n")).where(F.col("shingle").isNull() | (F.col("n") >= LEAST_FREQUENT)), "shingle_counts")
@@ -107,7 +117,7 @@ def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 prints.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest() if n else None)
                 odd = np.bincount((found % SKETCH_BITS).astype(np.int64), minlength=SKETCH_BITS) & 1
                 sketches.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
-                prefixes.append(ranked[: 2 * spare + 1].view(np.int64))
+                prefixes.append(ranked[: 2 * spare + 1].view(np.int64).copy())
                 extras.append(max(0, len(prefixes[-1]) - spare - 1))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()),

@@ -2,8 +2,9 @@
 
 All shingles have one global order, frequent ones last. Two sets that are similar
 enough share a shingle among the first few of both, their prefixes; only documents
-that do are compared. A prefix that is ``l - 1`` shingles longer must share ``l`` of
-them. How much a document's prefix is lengthened follows from its estimated cost, the
+that do are compared, first by a small sketch of each set. Sketches say little about
+long documents, whose prefixes are therefore lengthened: one that is ``l - 1`` shingles
+longer must share ``l`` of them. By how much follows from a document's estimated cost, the
 number of documents that its own prefix would have it compared with: expensive ones
 must show more common shingles before their whole texts are fetched and compared.
 Where two similar sets differ in size, more must be shared than the smaller alone would
@@ -19,6 +20,7 @@ classes is lost, and a large group is never expanded into all of its pairs.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 from collections.abc import Iterator
 
@@ -30,7 +32,7 @@ from pyspark.sql import functions as F
 
 from ladderflow.llm.components import connected
 from ladderflow.llm.shingles import shingle_sets
-from ladderflow.session import materialize
+from ladderflow.session import materialize, stored_meanwhile
 
 COUNTED_SHINGLES = 4_000_000
 LISTED_SHINGLES = 4_000_000
@@ -96,6 +98,8 @@ def frequent_shingles(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarr
 def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Per document its set's size, fingerprint and sketch, and its longest prefix: ``extra`` shingles more than needed.
 
+    Only sets too large for their sketches have extra ones: those that may link although a quarter of the bits differ.
+
     The sketch has a bit for every hash value modulo its length, set if an odd number
     of shingles fall there: two sets differ in at least as many shingles as their sketches in bits.
     """
@@ -108,6 +112,7 @@ def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
             for found in shingle_sets(_texts(batch), words):
                 n = len(found)
                 spare = n - -(-percent * n // 100)
+                extra = spare if 8 * n * (100 - percent) > SKETCH_BITS * (100 + percent) else 0
                 if len(often) and n:
                     at = np.minimum(np.searchsorted(often, found), len(often) - 1)
                     ranked = found[np.argsort(np.where(often[at] == found, times[at], 0), kind="stable")]
@@ -117,19 +122,33 @@ def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 prints.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest() if n else None)
                 odd = np.bincount((found % SKETCH_BITS).astype(np.int64), minlength=SKETCH_BITS) & 1
                 sketches.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
-                prefixes.append(ranked[: 2 * spare + 1].view(np.int64).copy())
+                prefixes.append(ranked[: spare + extra + 1].view(np.int64).copy())
                 extras.append(max(0, len(prefixes[-1]) - spare - 1))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()),
                  pa.array(sketches, pa.list_(pa.int64())),
                  pa.array(extras, pa.int32()), pa.array(prefixes, pa.list_(pa.int64()))], [c.split()[0] for c in SIGNATURE.split(", ")])
 
-    return materialize(docs.select("doc_id", "text").mapInArrow(sign, SIGNATURE), "signatures")
+    return docs.select("doc_id", "text").mapInArrow(sign, SIGNATURE)
+
+
+def _short_sketch_length(percent: int) -> int:
+    """Numbers of 64 bits in a sketch that still tells unrelated sets of about a thousand shingles apart."""
+    length = SKETCH_BITS // 64
+    while length > 1 and 32 * length * (100 + percent) >= 4096 * (100 - percent):
+        length //= 2
+    return length
+
+
+def _shortened(sketch: str, length: int) -> Column:
+    """The sketch with only ``length`` numbers: its hash values modulo fewer bits."""
+    return F.array(*(functools.reduce(Column.bitwiseXOR, (F.col(sketch)[i] for i in range(first, SKETCH_BITS // 64, length)))
+                     for first in range(length)))
 
 
-def _alike(a: str, b: str, n: str, m: str, percent: int) -> Column:
+def _alike(a: str, b: str, n: str, m: str, percent: int, length: int = SKETCH_BITS // 64) -> Column:
     """Whether the sketches ``a`` and ``b`` of sets with ``n`` and ``m`` shingles leave room for a link."""
-    differ = sum(F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(SKETCH_BITS // 64))
+    differ = sum(F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(length))
     return differ * (100 + percent) <= (100 - percent) * (F.col(n) + F.col(m))
 
 
@@ -141,12 +160,10 @@ def _similar(pairs: DataFrame, docs: DataFrame, longer: DataFrame, texts: DataFr
     maybe = materialize(
         pairs.join(side(docs, "a", "n_shingles", "sketch"), "a").join(side(docs, "b", "n_shingles", "sketch"), "b")
         .where(_alike("sketch_a", "sketch_b", "n_shingles_a", "n_shingles_b", percent)).select("a", "b"), "pairs")
-    both = maybe
-    for name in ("a", "b"):
-        both = both.join(side(docs, name, "prefix", "extra"), name).join(side(longer, name, "more"), name)
+    both = maybe.join(side(longer, "a", "prefix", "extra", "more"), "a").join(side(longer, "b", "prefix", "extra", "more"), "b")
     more = F.least("more_a", "more_b")
     common = F.array_intersect(*(F.slice(f"prefix_{x}", F.lit(1), F.size(f"prefix_{x}") - F.col(f"extra_{x}") + more) for x in "ab"))
-    left = materialize(both.where(F.size(common) > more).select("a", "b"), "pairs")
+    left = materialize(maybe.join(both.where(F.size(common) <= more).select("a", "b"), ["a", "b"], "left_anti"), "pairs")
     needed_texts = materialize(texts.join(left.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id", "left_semi"), "pair_texts")
 
     def compare(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -179,24 +196,26 @@ def group_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     space, has none and links with nothing. Repeated rows are copies of each other.
     Other columns are ignored.
     """
-    signed = signatures(docs, words, percent)
-    distinct = materialize(signed.where("n_shingles > 0").groupBy("print").agg(
-        F.min_by(F.struct("n_shingles", "sketch", "extra", "prefix"), "doc_id").alias("s"), F.min("doc_id").alias("id"), F.count("*").alias("copies"))
-        .select("print", "id", "copies", "s.*"), "distinct_sets")
+    with stored_meanwhile(signatures(docs, words, percent), "signatures") as signed:
+        prints = materialize(signed.select("doc_id", "n_shingles", "print"), "prints")
+        distinct = materialize(signed.where("n_shingles > 0").groupBy("print").agg(
+            F.min_by(F.struct("n_shingles", "sketch", "extra", "prefix"), "doc_id").alias("s"), F.min("doc_id").alias("id"), F.count("*").alias("copies"))
+            .select("print", "id", "copies", "s.*"), "distinct_sets")
     # ``early``: the place is one where a set shares a shingle with any similar set that is not smaller.
     common = F.expr(f"({2 * percent} * n + {99 + percent}) div {100 + percent}")
     listed = distinct.select("id", F.col("n_shingles").alias("n"),
                              F.posexplode(F.slice("prefix", F.lit(1), F.size("prefix") - F.col("extra"))).alias("place", "shingle")).select(
         "id", "n", "shingle", (F.col("place") <= F.col("n") - common).alias("early"))
     # The leader differs by shingle, so that near copies which don't link with one of them do with another.
-    order = F.xxhash64("id", F.pmod("shingle", F.lit(LEADERS)))
+    order = F.hash("id", F.pmod("shingle", F.lit(LEADERS)))
     leaders = materialize(listed.groupBy("shingle").agg(F.min(F.struct(order, "id", "n")).alias("first"), F.count("*").alias("df"))
                           .where("df > 1").select(F.col("shingle").alias("led"), F.col("first.id").alias("leader"),
                                                   F.col("first.n").alias("leader_n"), "df"), "leaders")
     shared = materialize(listed.join(leaders, F.col("shingle") == F.col("led")).drop("led"), "postings")
     cost = shared.groupBy("id").agg(F.sum(F.col("df") - 1).alias("cost"))
     more = F.least("extra", F.floor(F.col("cost") / CANDIDATES_PER_SHINGLE)).cast("int")
-    longer = materialize(distinct.select("id", "extra").join(cost, "id").select("id", more.alias("more")), "longer_prefixes")
+    longer = materialize(distinct.where("extra > 0").select("id", "prefix", "extra").join(cost, "id").select(
+        "id", "prefix", "extra", more.alias("more")).where("more > 0"), "longer_prefixes")
     texts = docs.select(F.col("doc_id").alias("id"), "text")
 
     first = shared.where((F.col("id") != F.col("leader")) & _close(F.col("n"), F.col("leader_n"), percent)).select(
@@ -216,21 +235,23 @@ def group_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         .groupBy("shingle").agg(F.max_by("component", F.struct("rows", "component")).alias("main"), F.count("*").alias("classes"), F.max("early").alias("early"),
                                 *(F.bit_xor(h).alias(h) for h in hashes))
         .where("classes > 1 AND early").groupBy(*hashes).agg(F.min(F.struct("shingle", "main")).alias("one")).select("one.*"), "mixed")
-    rows = materialize(placed.join(mixed, "shingle").join(distinct.select("id", "sketch"), "id"), "mixed")
+    # A row for every shingle: a short sketch rules out most pairs here, the whole one is compared once per pair.
+    length = _short_sketch_length(percent)
+    rows = materialize(placed.join(mixed, "shingle").join(distinct.select("id", _shortened("sketch", length).alias("sketch")), "id"), "mixed")
     other = F.col("component") != F.col("main")
 
     def meet(smaller: DataFrame, larger: DataFrame) -> DataFrame:
         larger = larger.select("shingle", F.col("id").alias("x"), F.col("n").alias("m"), F.col("component").alias("c"), F.col("sketch").alias("its"))
         return smaller.where("early").join(larger, "shingle").where(
             (F.col("component") != F.col("c")) & (F.col("n") <= F.col("m")) & _close(F.col("n"), F.col("m"), percent)
-            & _alike("sketch", "its", "n", "m", percent)).select(F.least("id", "x").alias("a"), F.greatest("id", "x").alias("b"))
+            & _alike("sketch", "its", "n", "m", percent, length)).select(F.least("id", "x").alias("a"), F.greatest("id", "x").alias("b"))
 
     rest = meet(rows.where(other), rows).union(meet(rows.where(~other), rows.where(other))).distinct()
     others = _similar(rest, distinct, longer, texts, words, percent)
     groups = connected(others.select("a", "b").union(joined.select("node", "component")))
     classes = materialize(distinct.join(groups, F.col("id") == F.col("node"), "left").where("copies > 1 OR node IS NOT NULL").select(
         F.col("print").alias("of"), F.coalesce("component", "id").alias("component")), "classes")
-    return signed.join(classes, F.col("print") == F.col("of"), "left").select(
+    return prints.join(classes, F.col("print") == F.col("of"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
